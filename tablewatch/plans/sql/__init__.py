@@ -3,19 +3,25 @@
 The statements are plain SQL over views named like the input tables, with
 the jobs' default clock (2024-01-31 02:00 UTC) and thresholds written in.
 They state what a job returns and are used to test the Spark jobs
-against an independent engine.
+against an independent engine. A statement may use another one as a
+subquery by writing its name in double braces, such as
+``{{test_result_log}}``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def load(name: str) -> str:
-    """Text of ``<name>.sql`` beside this module."""
-    return (_HERE / f"{name}.sql").read_text()
+    """Text of ``<name>.sql`` beside this module, with the statements it
+    names in double braces put in as subqueries."""
+    text = (_HERE / f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: load(m.group(1)), text)
 
 
 def names() -> list[str]:
