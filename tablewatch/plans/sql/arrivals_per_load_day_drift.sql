@@ -1,6 +1,6 @@
 -- Trips rows landed per UTC load day against the previous seven days.
 WITH arrivals AS (
-    SELECT CAST(loaded_at AS DATE) AS d, count(*) AS n FROM trips GROUP BY 1
+    SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS d, count(*) AS n FROM trips GROUP BY 1
 ), scored AS (
     SELECT c.d, c.n, count(h.n) AS k, sum(h.n) AS s
     FROM arrivals c LEFT JOIN arrivals h ON h.d BETWEEN c.d - 7 AND c.d - 1

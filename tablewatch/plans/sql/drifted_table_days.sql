@@ -2,9 +2,9 @@
 -- percent change, newest first.
 WITH ranked AS (
     SELECT table_schema, table_name, observed_at, row_count,
-        CAST(observed_at AS DATE) AS d,
+        CAST(timezone('UTC', observed_at) AS DATE) AS d,
         row_number() OVER (
-            PARTITION BY table_schema, table_name, CAST(observed_at AS DATE)
+            PARTITION BY table_schema, table_name, CAST(timezone('UTC', observed_at) AS DATE)
             ORDER BY observed_at DESC, row_count DESC) AS rn
     FROM table_counts
     WHERE row_count IS NOT NULL AND observed_at < TIMESTAMPTZ '2024-01-31 02:00:00+00'

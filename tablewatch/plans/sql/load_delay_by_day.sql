@@ -1,6 +1,6 @@
 -- Load delay after drop-off per UTC load day.
 WITH delays AS (
-    SELECT CAST(loaded_at AS DATE) AS load_date,
+    SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date,
         (epoch_us(loaded_at) - epoch_us(dropoff_ts)) / 3600000000.0 AS delay
     FROM trips
 )

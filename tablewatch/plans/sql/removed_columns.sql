@@ -1,6 +1,6 @@
 -- Columns in the 2024-01-30 snapshot that are gone on 2024-01-31.
 WITH exports AS (
-    SELECT *, CAST(snapshot_at AS DATE) AS d FROM column_catalog
+    SELECT *, CAST(timezone('UTC', snapshot_at) AS DATE) AS d FROM column_catalog
     WHERE snapshot_at <= TIMESTAMPTZ '2024-01-31 02:00:00+00'
 ), latest AS (
     SELECT table_schema, table_name, d, max(snapshot_at) AS latest_at FROM exports GROUP BY ALL

@@ -4,7 +4,7 @@ WITH days AS (
     SELECT DATE '2024-01-01' + CAST(i AS INTEGER) AS d FROM range(31) t(i)
 ), counts AS (
     SELECT d, (SELECT count(*) FROM trips WHERE loaded_at < least(
-        CAST(d + 1 AS TIMESTAMPTZ), TIMESTAMPTZ '2024-01-31 02:00:00+00')) AS row_count
+        timezone('UTC', CAST(d + 1 AS TIMESTAMP)), TIMESTAMPTZ '2024-01-31 02:00:00+00')) AS row_count
     FROM days
 ), present AS (
     SELECT * FROM counts WHERE row_count > 0

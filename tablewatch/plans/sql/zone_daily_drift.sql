@@ -1,7 +1,7 @@
 -- Daily trips per pickup zone in January 2024 (to the 30th) against the
 -- zone's mean over the previous seven days with trips.
 WITH counts AS (
-    SELECT pickup_zone, CAST(pickup_ts AS DATE) AS trip_date, count(*) AS trip_count
+    SELECT pickup_zone, CAST(timezone('UTC', pickup_ts) AS DATE) AS trip_date, count(*) AS trip_count
     FROM trips
     WHERE pickup_zone IS NOT NULL
       AND pickup_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00'

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -17,7 +18,10 @@ TABLES = ("trips", "daily_trips", "zones", "check_specs", "table_counts",
 
 def duck_table(sql: str, base: str) -> pa.Table:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # the statements must not depend on the session zone; a test run may
+    # pick another one to prove it
+    zone = os.environ.get("ORACLE_TZ", "UTC")
+    con.execute(f"SET TimeZone = '{zone}'")
     for name in TABLES:
         path = Path(base) / f"{name}.parquet"
         if path.exists():
