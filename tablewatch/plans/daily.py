@@ -23,6 +23,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -46,6 +47,7 @@ from tablewatch.sources import artifacts as ar
 from tablewatch.sources.store import (
     history_scan,
     read_stored,
+    rebalanced,
     table_in,
     write_replace,
     write_replace_date,
@@ -194,9 +196,9 @@ def schema_backfill_store(spark: SparkSession, catalog: DataFrame, store: str, u
     last = day_of(until)
     snaps = sc.catalog_snapshots(catalog, until=last)
     rows = sc.schema_backfill(snaps, last).select(*sc.HISTORY_COLUMNS)
-    rows.write.mode("overwrite").partitionBy("snapshot_date").parquet(
-        table_in(store, "schema_snapshots")
-    )
+    rebalanced(rows, "snapshot_date").write.mode("overwrite").partitionBy(
+        "snapshot_date"
+    ).parquet(table_in(store, "schema_snapshots"))
 
 
 # ---------------------------------------------------------------- test results
@@ -225,27 +227,37 @@ def stored_log(spark: SparkSession, store: str) -> DataFrame | None:
 def incremental_results_load(
     spark: SparkSession, artifacts: DataFrame, store: str, project: str = "warehouse"
 ) -> DataFrame:
-    """Load artifacts one received day at a time, resuming after a stop.
-
-    Days already recorded in ``load_progress`` are skipped; each remaining
-    day is loaded as its own batch (latest document per run date within
-    the batch, replacing those run dates in the log), then recorded.
-    Reloading a day gives the same log. Returns the stored log.
+    """Load artifacts by received day, in order, resuming after a stop.
+
+    Days already recorded in ``load_progress`` are skipped. Each remaining
+    day is a batch: per run date its latest document, replacing that run
+    date in the log. Because a batch replaces whole run dates, applying
+    the pending days in order leaves each run date with the rows of the
+    last pending day that carries it; that end state is computed in one
+    job and written with one replacement by run date, then the days are
+    recorded. A stop before the record is fixed by running again, which
+    recomputes the same replacement. Returns the stored log.
     """
     received = utc_date("received_at")
     progress_path = table_in(store, "load_progress")
     done = read_stored(spark, progress_path, PROGRESS_SCHEMA)
     last = done.agg(F.max("received_date")).first()[0] if done is not None else None
-    days = artifacts.select(received.alias("d")).distinct()
+    pending = artifacts
     if last is not None:
-        days = days.where(F.col("d") > F.lit(last))
-    todo = sorted(r.d for r in days.collect())
-    for d in todo:
-        batch = artifacts.where(received == F.lit(d))
-        write_replace_date(
-            rs.run_results_load(batch, project), table_in(store, "dq_run_results"), "run_date"
-        )
-        spark.createDataFrame([(d,)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
+        pending = pending.where(received > F.lit(last))
+    docs = ar.valid_documents(pending).withColumn("_received_date", received)
+    last_batch = Window.partitionBy("run_date")
+    final = docs.withColumn("_last_day", F.max("_received_date").over(last_batch)).where(
+        F.col("_received_date") == F.col("_last_day")
+    ).drop("_received_date", "_last_day")
+    write_replace_date(
+        rs.results_log(rs.latest_documents(final), project),
+        table_in(store, "dq_run_results"),
+        "run_date",
+    )
+    pending.select(received.alias("received_date")).distinct().write.mode(
+        "append"
+    ).parquet(progress_path)
     log = stored_log(spark, store)
     if log is None:
         return spark.createDataFrame([], rs.LOG_SCHEMA)

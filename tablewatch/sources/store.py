@@ -101,13 +101,21 @@ def write_replace_date(df: DataFrame, path: str, date_col: str) -> None:
     nothing. Rerunning the same batch gives the same table.
     """
     (
-        df.write.mode("overwrite")
+        rebalanced(df, date_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
     )
 
 
+def rebalanced(df: DataFrame, date_col: str) -> DataFrame:
+    """``df`` grouped into write tasks by date, so each date is written as
+    few files; adaptive execution still splits a date that is too large
+    for one task and merges small ones."""
+    return df.hint("rebalance", date_col)
+
+
 def write_upsert(
     spark: SparkSession,
     df: DataFrame,

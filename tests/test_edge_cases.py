@@ -159,3 +159,20 @@ def test_arrivals_stream_resumes_without_repeating(spark):
             store, ckpt).awaitTermination()
     rows = mon.read_daily_arrivals(spark, store).collect()
     assert [(r.pickup_date, r.trips, r.late_rows) for r in rows] == [(dt.date(2024, 1, 3), 3, 1)]
+
+
+def test_incremental_load_resumes_like_one_pass(spark, sf001):
+    from tablewatch.plans import daily as dl
+
+    arts = spark.read.parquet(f"{sf001}/run_artifacts.parquet")
+    days = sorted(r[0] for r in arts.select(F.to_date("received_at")).distinct().collect())
+    cut = days[len(days) // 2]
+    resumed = new_store(spark, "edge-resume")
+    dl.incremental_results_load(spark, arts.where(F.to_date("received_at") <= F.lit(cut)),
+                                resumed)
+    dl.incremental_results_load(spark, arts, resumed)
+    dl.incremental_results_load(spark, arts, resumed)
+    whole = new_store(spark, "edge-whole")
+    one = sorted(map(tuple, dl.incremental_results_load(spark, arts, whole).collect()))
+    two = sorted(map(tuple, dl.stored_log(spark, resumed).collect()))
+    assert one == two
