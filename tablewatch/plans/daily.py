@@ -138,9 +138,9 @@ def rowcount_drift_backfill_store(
         "table_name", "checked_date", F.col("observed_at").alias("checked_at"), "row_count"
     )
     rows = vo.drift_backfill(daily, days, threshold)
-    rows.write.mode("overwrite").partitionBy("checked_date").parquet(
-        table_in(store, "dq_rowcount_drift")
-    )
+    rebalanced(rows, "checked_date").write.mode("overwrite").partitionBy(
+        "checked_date"
+    ).parquet(table_in(store, "dq_rowcount_drift"))
 
 
 def rowcount_drift_catch_up(
