@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tablewatch.config import DEFAULTS, ts_lit
 from tablewatch.functions.timecols import hours_between, utc_date
@@ -93,21 +92,31 @@ def count_change_freshness(
     before ``as_of`` are ordered by time (then count), a reading is a
     change when it is the first or differs from the one before, and the
     table is ``STALE`` when its latest change is over ``max_hours`` old.
-    The window runs per table over its readings (a few a day).
+    Only grouped aggregates and joins with one row per table are used, so
+    a table with very many readings is never sorted in one task.
     """
     readings = observations.where(
         F.col("row_count").isNotNull() & (F.col("observed_at") < ts_lit(as_of))
     ).select(
         qualified_name().alias("table_name"), "observed_at", "row_count"
     )
-    w = Window.partitionBy("table_name").orderBy("observed_at", "row_count")
-    prev = F.lag("row_count").over(w)
-    changes = readings.withColumn(
-        "_change", prev.isNull() | (prev != F.col("row_count"))
+    # readings in (observed_at, row_count) order; the latest change is the
+    # first reading after the last one whose count differs from the final
+    # count, or the first reading when the count never changed
+    reading = F.struct("observed_at", "row_count")
+    readings = readings.withColumn("_r", reading)
+    last = readings.groupBy("table_name").agg(F.max("_r").alias("_last"))
+    with_last = readings.join(last, "table_name")
+    differs = with_last.groupBy("table_name").agg(
+        F.max(F.when(F.col("row_count") != F.col("_last.row_count"), F.col("_r")))
+        .alias("_differs")
     )
-    per_table = changes.groupBy("table_name").agg(
-        F.max(F.when(F.col("_change"), F.col("observed_at"))).alias("last_change_at"),
-        F.max(F.struct("observed_at", "row_count")).alias("_last"),
+    after = with_last.join(differs, "table_name").where(
+        F.col("_differs").isNull() | (F.col("_r") > F.col("_differs"))
+    )
+    per_table = after.groupBy("table_name").agg(
+        F.min("_r").getField("observed_at").alias("last_change_at"),
+        F.max("_last").alias("_last"),
     )
     all_tables = observations.select(qualified_name().alias("table_name")).distinct()
     joined = all_tables.join(per_table, "table_name", "left")

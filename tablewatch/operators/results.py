@@ -24,7 +24,6 @@ from pyspark.sql.types import (
     StructType,
     TimestampType,
 )
-from pyspark.sql.window import Window
 
 from tablewatch.config import date_lit
 from tablewatch.functions.testids import split_test_name, test_name_of, test_type_of
@@ -122,15 +121,22 @@ def test_id_parse_known_models(unique_ids: DataFrame, models: DataFrame) -> Data
 
 def latest_documents(docs: DataFrame) -> DataFrame:
     """Per run date, the documents with the latest ``run_at``; copies of
-    the same body count once."""
-    w = Window.partitionBy("run_date")
-    latest = docs.withColumn("_max_run_at", F.max("run_at").over(w)).where(
-        F.col("run_at") == F.col("_max_run_at")
+    the same results count once (the lowest ``artifact_id`` is kept).
+
+    The latest time per run date is a grouped maximum, joined back with a
+    semi join, and copies collapse in a grouped aggregation keyed on the
+    results themselves: no run date's documents are gathered into one
+    task however many there are.
+    """
+    latest = docs.groupBy("run_date").agg(F.max("run_at").alias("run_at"))
+    kept = docs.join(latest, ["run_date", "run_at"], "left_semi")
+    cols = docs.columns
+    first_copy = F.min_by(F.struct(*cols), F.col("artifact_id")).alias("_doc")
+    return (
+        kept.groupBy("run_date", "run_at", "results")
+        .agg(first_copy)
+        .select(*[F.col(f"_doc.{c}").alias(c) for c in cols])
     )
-    first_copy = Window.partitionBy("run_date", F.xxhash64("results")).orderBy("artifact_id")
-    return latest.withColumn("_copy", F.row_number().over(first_copy)).where(
-        F.col("_copy") == 1
-    ).drop("_max_run_at", "_copy")
 
 
 def results_log(docs: DataFrame, project: str = "warehouse") -> DataFrame:

@@ -69,8 +69,9 @@ def catalog_snapshots(catalog: DataFrame, since=None, until=None, as_of=None) ->
     after ``as_of`` are ignored; ``since``/``until`` bound the dates.
 
     Returns the snapshot columns with ``snapshot_date`` and the export's
-    ``snapshot_at``. The latest export is found with a window over
-    (table, date), whose partitions hold one table's columns of one day.
+    ``snapshot_at``. The latest export is a grouped maximum per (table,
+    date), joined back with a semi join, so a very wide or often exported
+    table is never gathered into one task.
     """
     cat = catalog
     if as_of is not None:
@@ -80,10 +81,9 @@ def catalog_snapshots(catalog: DataFrame, since=None, until=None, as_of=None) ->
         cat = cat.where(F.col("snapshot_date") >= date_lit(since))
     if until is not None:
         cat = cat.where(F.col("snapshot_date") <= date_lit(until))
-    w = Window.partitionBy("table_schema", "table_name", "snapshot_date")
-    latest = cat.withColumn("_last", F.max("snapshot_at").over(w)).where(
-        F.col("snapshot_at") == F.col("_last")
-    )
+    day_keys = ["table_schema", "table_name", "snapshot_date"]
+    last = cat.groupBy(*day_keys).agg(F.max("snapshot_at").alias("snapshot_at"))
+    latest = cat.join(last, day_keys + ["snapshot_at"], "left_semi")
     return latest.select(*SNAPSHOT_COLUMNS).dropDuplicates()
 
 

@@ -23,7 +23,6 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -246,10 +245,10 @@ def incremental_results_load(
     if last is not None:
         pending = pending.where(received > F.lit(last))
     docs = ar.valid_documents(pending).withColumn("_received_date", received)
-    last_batch = Window.partitionBy("run_date")
-    final = docs.withColumn("_last_day", F.max("_received_date").over(last_batch)).where(
-        F.col("_received_date") == F.col("_last_day")
-    ).drop("_received_date", "_last_day")
+    last_day = docs.groupBy("run_date").agg(F.max("_received_date").alias("_received_date"))
+    final = docs.join(last_day, ["run_date", "_received_date"], "left_semi").drop(
+        "_received_date"
+    )
     write_replace_date(
         rs.results_log(rs.latest_documents(final), project),
         table_in(store, "dq_run_results"),
