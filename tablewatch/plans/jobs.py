@@ -171,6 +171,12 @@ def drift_alert_history(spark: SparkSession, base: str) -> DataFrame:
     return al.alert_drift(_backfill_rows(spark, base, session_as_of(spark)))
 
 
+def stale_alert_history(spark: SparkSession, base: str) -> DataFrame:
+    """The stale-table alerts trips would have raised at each day's check
+    of the freshness timeline."""
+    return al.alert_stale(freshness_timeline(spark, base))
+
+
 def zone_volume_drift(spark: SparkSession, base: str) -> DataFrame:
     """Daily trips per pickup zone against the zone's seven-day average."""
     as_of = session_as_of(spark)
@@ -261,6 +267,11 @@ def schema_snapshot_backfill(spark: SparkSession, base: str) -> DataFrame:
     return read_stored(spark, table_in(store, "schema_snapshots"), sc.HISTORY_SCHEMA)
 
 
+def schema_alert_history(spark: SparkSession, base: str) -> DataFrame:
+    """The schema-change alerts of every day of the schema history."""
+    return al.alert_schema(_schema_history(spark, base, session_as_of(spark)))
+
+
 def schema_diff_vs_latest(spark: SparkSession, base: str) -> DataFrame:
     """Schema history against each column's latest earlier state."""
     as_of = session_as_of(spark)
