@@ -176,3 +176,38 @@ def test_incremental_load_resumes_like_one_pass(spark, sf001):
     one = sorted(map(tuple, dl.incremental_results_load(spark, arts, whole).collect()))
     two = sorted(map(tuple, dl.stored_log(spark, resumed).collect()))
     assert one == two
+
+
+def test_daily_run_twice_leaves_the_same_store(spark, sf001):
+    import os
+
+    from tablewatch.plans import daily as dl
+    from tablewatch.plans import jobs
+
+    as_of = "2024-01-31 02:00:00"
+    names = ("trips", "daily_trips", "zones", "check_specs", "table_counts",
+             "column_catalog", "run_artifacts")
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in names}
+    store = new_store(spark, "edge-daily")
+    dl.rowcount_drift_backfill_store(spark, tables["table_counts"], store, as_of,
+                                     dt.date(2024, 1, 30))
+    dl.schema_backfill_store(spark, tables["column_catalog"], store, dt.date(2024, 1, 30))
+
+    def snapshot():
+        out = {}
+        for name in sorted(os.listdir(store)):
+            if name.startswith((".", "_")):
+                continue
+            rows = spark.read.parquet(f"{store}/{name}").collect()
+            out[name] = sorted(map(repr, rows))
+        return out
+
+    first = sorted(map(tuple, dl.daily_run(spark, tables, jobs.MONITORED_FRESHNESS, store,
+                                           as_of).collect()))
+    stored = snapshot()
+    second = sorted(map(tuple, dl.daily_run(spark, tables, jobs.MONITORED_FRESHNESS, store,
+                                            as_of).collect()))
+    assert first == second
+    assert snapshot() == stored
+    assert {"dq_table_freshness", "dq_rowcount_drift", "schema_snapshots", "dq_run_results",
+            "check_results", "alerts"} <= stored.keys()
