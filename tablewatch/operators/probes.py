@@ -76,18 +76,29 @@ def duplicate_rows(df: DataFrame, key: str, batch: str, loaded: str) -> DataFram
     (all columns compared, NULL equal to NULL), distinct batches and the
     first and last load time.
 
-    Exact copies are collapsed first by grouping on all columns (combined
-    on the map side), then the collapsed rows are grouped by key.
+    Copies, batches and load times come from the key, batch and load
+    columns alone, aggregated on the map side. Whole rows are compared
+    only for the repeated keys: their rows are picked with a semi join
+    (broadcast by adaptive execution when the repeated keys are few), so
+    the full width of the table is shuffled only for those rows.
     """
-    collapsed = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        collapsed.groupBy(key)
+    repeated = (
+        df.groupBy(key)
         .agg(
-            F.sum("_copies").cast("long").alias("rows"),
-            F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+            F.count(F.lit(1)).cast("long").alias("rows"),
             F.count_distinct(F.col(batch)).cast("long").alias("batches"),
             F.min(loaded).alias("first_loaded_at"),
             F.max(loaded).alias("last_loaded_at"),
         )
         .where(F.col("rows") > 1)
     )
+    keys = repeated.select(F.col(key).alias("_key"))
+    distinct = (
+        df.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+        .distinct()
+        .groupBy(F.col(key).alias("_key"))
+        .agg(F.count(F.lit(1)).cast("long").alias("distinct_rows"))
+    )
+    return repeated.join(distinct, F.col(key).eqNullSafe(F.col("_key"))).select(
+        key, "rows", "distinct_rows", "batches", "first_loaded_at", "last_loaded_at"
+    )

@@ -211,3 +211,16 @@ def test_daily_run_twice_leaves_the_same_store(spark, sf001):
     assert snapshot() == stored
     assert {"dq_table_freshness", "dq_rowcount_drift", "schema_snapshots", "dq_run_results",
             "check_results", "alerts"} <= stored.keys()
+
+
+def test_repeated_rows_keep_null_keys_and_exact_copies(spark):
+    from tablewatch.operators.probes import duplicate_rows
+
+    t0 = dt.datetime(2024, 1, 2, tzinfo=UTC)
+    t1 = dt.datetime(2024, 1, 3, tzinfo=UTC)
+    rows = [(1, 1, t0, None), (1, 1, t0, None), (1, 2, t1, 5.0),
+            (None, 3, t0, 1.0), (None, 3, t1, 1.0), (2, 1, t0, 1.0)]
+    df = spark.createDataFrame(rows, "id long, batch long, loaded timestamp, v double")
+    got = {r.id: (r.rows, r.distinct_rows, r.batches)
+           for r in duplicate_rows(df, "id", "batch", "loaded").collect()}
+    assert got == {1: (3, 2, 2), None: (2, 2, 1)}
