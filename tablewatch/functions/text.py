@@ -55,8 +55,11 @@ def round_one_decimal(x: Column) -> Column:
 
 
 def thousands(x: Column) -> Column:
-    """Whole number with comma thousands separators, halves to even."""
-    return F.format_number(F.bround(x.cast("double"), 0), 0)
+    """Whole number with comma thousands separators, halves to even; a
+    negative value that rounds to zero keeps its sign (``-0``)."""
+    x = x.cast("double")
+    rounded = F.bround(x, 0)
+    return F.when((x < 0) & (rounded == 0), F.lit("-0")).otherwise(F.format_number(rounded, 0))
 
 
 def whole_thousands(n: Column) -> Column:

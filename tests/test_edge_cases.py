@@ -224,3 +224,52 @@ def test_repeated_rows_keep_null_keys_and_exact_copies(spark):
     got = {r.id: (r.rows, r.distinct_rows, r.batches)
            for r in duplicate_rows(df, "id", "batch", "loaded").collect()}
     assert got == {1: (3, 2, 2), None: (2, 2, 1)}
+
+
+FORMAT_VALUES = [0.0, 0.25, 0.35, 2.5, 3.5, -0.04, -0.05, -2.5, 20.05, 20.15, 1234.5, 1235.5,
+                 -1234.5, 999999.95, 1e9 + 0.5, 123456789.45, 26.0, 1.0 / 3]
+
+
+def test_message_numbers_match_exact_half_even(spark):
+    from tablewatch.functions import text
+
+    df = spark.createDataFrame([(v,) for v in FORMAT_VALUES], "x double")
+    rows = df.select(
+        "x",
+        text.one_decimal(F.col("x")).alias("one"),
+        text.signed_one_decimal(F.col("x")).alias("signed"),
+        text.thousands(F.col("x")).alias("whole"),
+    ).collect()
+    for r in rows:
+        assert r.one == f"{r.x:.1f}", r.x
+        assert r.signed == f"{r.x:+.1f}", r.x
+        assert r.whole == f"{r.x:,.0f}", r.x
+
+
+def test_count_separators(spark):
+    from tablewatch.functions import text
+
+    values = [0, 7, 999, 1000, 1234567, -1234567, 9007199254740993]
+    df = spark.createDataFrame([(v,) for v in values], "n long")
+    got = [r.t for r in df.select(text.whole_thousands(F.col("n")).alias("t")).collect()]
+    assert got == [f"{v:,}" for v in values]
+
+
+def test_digest_all_clear_and_ordering(spark):
+    from tablewatch.operators.alerts import alert_digest
+
+    schema = "alert_date date, kind string, table_name string, column_name string, message string"
+    day = dt.date(2024, 1, 31)
+    empty = alert_digest(spark.createDataFrame([], schema), day).first()
+    assert (empty.alert_count, empty.is_error) == (0, False)
+    assert empty.text == (":large_green_circle: *Warehouse Health*\n"
+                          "All observability checks passed for 2024-01-31.")
+    alerts = spark.createDataFrame([
+        (day, "schema", "b", "z", "s2"), (day, "schema", "b", "a", "s1"),
+        (day, "stale", "a", None, "st"), (day, "drift", "x", None, "d1"),
+        (day - dt.timedelta(days=1), "drift", "old", None, "yesterday"),
+    ], schema)
+    row = alert_digest(alerts, day).first()
+    assert (row.alert_count, row.is_error) == (4, True)
+    assert row.text == (":red_circle: *Warehouse Health*\n*4 issue(s) detected on 2024-01-31:*"
+                        "\n• d1\n• st\n• s1\n• s2")
