@@ -50,16 +50,23 @@ def round_one_decimal(x: Column) -> Column:
     # to that whole number, which ``whole`` already is
     rounded = whole / F.lit(10.0)
     return F.when(x.isNull() | F.isnan(x), x).otherwise(
-        F.when(x < 0, -rounded).otherwise(rounded)
+        F.when(_negative(x), -rounded).otherwise(rounded)
     )
 
 
+def _negative(x: Column) -> Column:
+    """Whether the sign bit of double ``x`` is set (``-0.0`` included)."""
+    return x.cast("string").startswith("-")
+
+
 def thousands(x: Column) -> Column:
     """Whole number with comma thousands separators, halves to even; a
     negative value that rounds to zero keeps its sign (``-0``)."""
     x = x.cast("double")
     rounded = F.bround(x, 0)
-    return F.when((x < 0) & (rounded == 0), F.lit("-0")).otherwise(F.format_number(rounded, 0))
+    return F.when(_negative(x) & (rounded == 0), F.lit("-0")).otherwise(
+        F.format_number(rounded, 0)
+    )
 
 
 def whole_thousands(n: Column) -> Column:
