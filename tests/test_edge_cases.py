@@ -273,3 +273,34 @@ def test_digest_all_clear_and_ordering(spark):
     assert (row.alert_count, row.is_error) == (4, True)
     assert row.text == (":red_circle: *Warehouse Health*\n*4 issue(s) detected on 2024-01-31:*"
                         "\n• d1\n• st\n• s1\n• s2")
+
+
+# (history as {days ago: count}, today's count, expected status)
+DRIFT_CASES = {
+    "none": ({}, 100, "BASELINE"),
+    "day_8_outside": ({8: 100}, 500, "BASELINE"),
+    "day_7_inside": ({7: 100}, 121, "DRIFT_DETECTED"),
+    "plus_20": ({1: 100}, 120, "NORMAL"),
+    "minus_20": ({1: 100}, 80, "NORMAL"),
+    "drop": ({1: 100}, 79, "DRIFT_DETECTED"),
+    "gaps_not_zeros": ({1: 100, 5: 200}, 150, "NORMAL"),
+    "zero_baseline": ({1: 0}, 500, "NORMAL"),
+    "exact_tie": ({1: 11, 2: 12, 3: 12}, 14, "NORMAL"),
+}
+
+
+def test_drift_boundaries(spark):
+    from tablewatch.operators.volume import drift_backfill
+
+    today = dt.date(2024, 1, 31)
+    at = dt.datetime(2024, 1, 31, 1, 0, tzinfo=UTC)
+    rows = []
+    for name, (history, count, _) in DRIFT_CASES.items():
+        rows.append((name, today, at, count))
+        for ago, n in history.items():
+            rows.append((name, today - dt.timedelta(days=ago), at, n))
+    counts = spark.createDataFrame(
+        rows, "table_name string, checked_date date, checked_at timestamp, row_count long")
+    got = {r.table_name: r.drift_status
+           for r in drift_backfill(counts).where(F.col("checked_date") == F.lit(today)).collect()}
+    assert got == {name: case[2] for name, case in DRIFT_CASES.items()}
