@@ -85,6 +85,15 @@ def test_latest_document_per_run_date_and_copies_once(spark):
     ("test.p.unique", ("unique", "unique", "", None)),
     ("short", ("short", "custom", "short", None)),
     ("test.p.Not_null_x_y", ("Not_null_x_y", "custom", "Not_null_x_y", None)),
+    ("test.p.not_null_stg_taxi_trips_pickup_ts.a1",
+     ("not_null_stg_taxi_trips_pickup_ts", "not_null", "stg", "taxi_trips_pickup_ts")),
+    ("test.p.accepted_values_orders_status__F__O.a1",
+     ("accepted_values_orders_status__F__O", "accepted_values", "orders", "status__F__O")),
+    ("test.p.relationships_orders_cust_id.a1",
+     ("relationships_orders_cust_id", "relationships", "orders", "cust_id")),
+    ("test.p.revenue_positive", ("revenue_positive", "custom", "revenue_positive", None)),
+    ("model.p.orders", ("orders", "custom", "orders", None)),
+    ("not_null_a_b", ("not_null_a_b", "not_null", "a", "b")),
 ])
 def test_fixed_test_id_rule(spark, uid, expected):
     row = rs.test_id_parse(spark.createDataFrame([(uid,)], "unique_id string")).first()
@@ -304,3 +313,36 @@ def test_drift_boundaries(spark):
     got = {r.table_name: r.drift_status
            for r in drift_backfill(counts).where(F.col("checked_date") == F.lit(today)).collect()}
     assert got == {name: case[2] for name, case in DRIFT_CASES.items()}
+
+
+def test_sink_modes(spark):
+    from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+    from tablewatch.sources.store import read_stored, write_replace, write_replace_date, write_upsert
+
+    schema = StructType([StructField("d", DateType()), StructField("k", StringType()),
+                         StructField("v", StringType())])
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    stored = [(d1, "a", "1"), (d2, "a", "1"), (d2, "b", "1")]
+    batch = spark.createDataFrame([(d2, "a", "2")], schema)
+    run = new_store(spark, "edge-sinks")
+
+    def table(rows):
+        return spark.createDataFrame(rows, schema)
+
+    def read(name):
+        return sorted(tuple(r) for r in read_stored(spark, f"{run}/{name}", schema).collect())
+
+    write_replace(table(stored), f"{run}/full")
+    write_replace(batch, f"{run}/full")
+    assert read("full") == [(d2, "a", "2")]
+
+    write_replace_date(table(stored), f"{run}/upsert", "d")
+    write_upsert(spark, batch, f"{run}/upsert", ["d", "k"], "d", schema)
+    write_upsert(spark, batch, f"{run}/upsert", ["d", "k"], "d", schema)
+    assert read("upsert") == [(d1, "a", "1"), (d2, "a", "2"), (d2, "b", "1")]
+
+    write_replace_date(table(stored), f"{run}/by_date", "d")
+    write_replace_date(batch, f"{run}/by_date", "d")
+    write_replace_date(batch, f"{run}/by_date", "d")
+    assert read("by_date") == [(d1, "a", "1"), (d2, "a", "2")]
