@@ -10,6 +10,10 @@ this step, because its rank inside a sub-group is never larger than its
 rank in the group. Ranking the few survivors per group then gives the
 exact ranks: a survivor outside the true top ``k`` still has at least
 ``k`` true-top rows above it.
+
+The exact ranks come from the distinct survivor values of each group and
+their row counts (at most ``buckets * k`` values per group), so rows tied
+on one value are never gathered into one task to be ranked.
 """
 
 from __future__ import annotations
@@ -27,10 +31,25 @@ def top_k_per_group(
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(buckets))
     salted = df.withColumn("_bucket", salt)
     local = Window.partitionBy(*groups, "_bucket").orderBy(F.desc_nulls_last(value))
-    survivors = salted.withColumn("_r", F.rank().over(local)).where(F.col("_r") <= k)
-    glob = Window.partitionBy(*groups).orderBy(F.desc_nulls_last(value))
-    return (
-        survivors.drop("_r", "_bucket")
-        .withColumn("rank", F.rank().over(glob).cast("int"))
+    survivors = (
+        salted.withColumn("_r", F.rank().over(local))
+        .where(F.col("_r") <= k)
+        .drop("_r", "_bucket")
+    )
+    gcols = [f"_g{i}" for i in range(len(groups))]
+    above = (
+        Window.partitionBy(*gcols)
+        .orderBy(F.desc_nulls_last("_v"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = (
+        survivors.groupBy(*[F.col(g).alias(c) for g, c in zip(groups, gcols)],
+                          F.col(value).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("rank", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
         .where(F.col("rank") <= k)
+        .drop("_n")
     )
+    on = [F.col(g).eqNullSafe(F.col(c)) for g, c in zip(groups, gcols)]
+    on.append(F.col(value).eqNullSafe(F.col("_v")))
+    return survivors.join(ranks, on).select(*df.columns, "rank")
