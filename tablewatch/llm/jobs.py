@@ -11,7 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewatch.llm import exact_dedup, languages, licences, packing, shard_tree
+from tablewatch.llm import (
+    exact_dedup,
+    languages,
+    licences,
+    metric_tree,
+    packing,
+    pieces,
+    quality,
+    shard_tree,
+)
 from tablewatch.sources.tables import read_table
 
 
@@ -43,3 +52,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices and identifier tags in every document."""
     return licences.licence_scan(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, by its text and its source's others."""
+    docs = read_table(spark, folder, "documents")
+    return quality.document_quality(docs, read_table(spark, folder, "labels"), docs["source"], docs["lang"])
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document into pieces."""
+    return pieces.sampled_pieces(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return metric_tree.nearest_vectors(vectors, vectors["vec_id"] % 50 == 0, 5)
