@@ -16,6 +16,8 @@ table.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -28,16 +30,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Also makes it the SparkContext's checkpoint folder so ``checkpoint()``
-    works. Raises when the session names no such folder.
+    works. Where the session names none, a context that runs in one local
+    process gets a temporary folder; on a cluster that is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; monitor stores and checkpoints "
-            "need a folder that every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if re.fullmatch(r"local(\[[^-]*\])?", context.master) is None:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; monitor stores and checkpoints "
+                "need a folder that every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="tablewatch-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
