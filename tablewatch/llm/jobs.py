@@ -16,6 +16,7 @@ from tablewatch.llm import (
     languages,
     licences,
     metric_tree,
+    ngram_join,
     packing,
     pieces,
     quality,
@@ -69,3 +70,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, folder, "embeddings")
     return metric_tree.nearest_vectors(vectors, vectors["vec_id"] % 50 == 0, 5)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 in 100 of their four-word runs."""
+    return ngram_join.similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
