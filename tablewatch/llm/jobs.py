@@ -21,6 +21,7 @@ from tablewatch.llm import (
     pieces,
     quality,
     shard_tree,
+    substring_dedup,
 )
 from tablewatch.sources.tables import read_table
 
@@ -75,3 +76,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 in 100 of their four-word runs."""
     return ngram_join.similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document also stands elsewhere in the corpus."""
+    return substring_dedup.repeated_bytes(read_table(spark, folder, "documents"), 200)
