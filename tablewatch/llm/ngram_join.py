@@ -9,9 +9,12 @@ by fragment and summed for each pair.
 * The others' n-grams are ordered by how many documents share them, rarest
   first. Linked documents share one of the first few, so only documents
   that meet in such a prefix are paired.
-* Where many documents meet, each is first paired with one of them. Only
-  those that are then still apart are paired with each other, so a group of
-  copies doesn't yield all of its pairs, yet no link between groups is lost.
+* Where documents meet, each is first paired with one of them, the centre.
+  Only those that are then still apart are paired with each other.
+* In a crowd even those would be too many pairs. There, sets are described by
+  how they differ from the centre's. Two that are linked while one of them
+  isn't linked with the centre must share differences, so they meet in a
+  prefix of these, which edited copies of one text hardly ever do.
 
 Documents with equal sets are one from the start.
 """
@@ -34,6 +37,8 @@ from tablewatch.llm.tables import stored
 FIRST_BITS = 2
 #: Fragments in which overlaps of a pair are counted, also a power of two.
 COUNT_BITS = 2
+#: Documents that may meet at one n-gram and still be paired directly.
+CROWD = 32
 #: Slots of the table that tells which documents need a second look. It has
 #: this size for any input; once it fills up, more documents get one.
 SLOTS = 1 << 24
@@ -51,10 +56,11 @@ def _first(words: int):
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), words) for t in batch.column(1).cast(pa.binary())]
-            part = [s[: np.searchsorted(s, np.uint64(1 << (64 - FIRST_BITS)))].view(np.int64) for s in sets]
+            part = [s[: np.searchsorted(s, np.uint64(1 << (64 - FIRST_BITS)))]>> np.uint64(30) for s in sets]
+            part = [p.astype(np.uint32).view(np.int32) for p in part]  # half the bits do to tell that one is shared
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_id(s) for s in sets], pa.int64()), pa.array(part, pa.list_(pa.int64()))],
+                 pa.array([set_id(s) for s in sets], pa.int64()), pa.array(part, pa.list_(pa.int32()))],
                 ["doc_id", "n_shingles", "set_id", "first"])
 
     return first
@@ -106,6 +112,43 @@ def _overlapping(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFr
     )
 
 
+def _pairs_by_difference(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets around one ``centre`` that may be linked although their
+    roots differ.
+
+    Let ``d`` be the number of n-grams in which a set of size ``n`` differs
+    from the centre, of size ``m``, and ``q = (1 - t) / (1 + t)`` for the
+    threshold ``t``. Two sets are linked when they differ in at most ``q``
+    times the sum of their sizes. If one isn't linked with the centre, then
+    both share more than ``(d + q * (m - n)) / 2`` differences, by the figures
+    of either one; and at least ``(d - q * (m + n)) / 2`` by its own.
+    """
+    members = crowd.select("centre", "set_id", "n", "root").distinct()
+    centres = sets.select(F.col("set_id").alias("centre"), F.col("shingles").alias("middle"))
+    differing = F.concat(F.array_except("shingles", "middle"), F.array_except("middle", "shingles"))
+    apart = stored(
+        members.where("set_id <> centre").join(sets, "set_id").join(centres, "centre")
+        .select("centre", "set_id", "n", "root", F.size("middle").alias("m"), differing.alias("differing")), "differences")
+    each = apart.select("centre", "set_id", F.explode("differing").alias("h"))
+    shared = each.groupBy("centre", "h").agg(F.count("*").alias("df")).where("df > 1")
+    order = each.join(shared, ["centre", "h"]).groupBy("centre", "set_id").agg(
+        F.sort_array(F.collect_list(F.struct("df", "h"))).alias("order"))
+    over, under = 100 + percent, 100 - percent
+    rows = apart.join(order, ["centre", "set_id"]).withColumn("d", F.size("differing")).select(
+        "centre", "set_id", "root", "order", (F.col("d") - F.size("order")).alias("own"), "d",
+        F.expr(f"d * {over} > (n + m) * {under}").alias("unlinked"),
+        F.expr(f"cast(floor((d * {over} + (m - n) * {under}) / {2 * over}) as int) + 1").alias("at_least"),
+        F.expr(f"greatest(1, cast(ceil((d * {over} - (m + n) * {under}) / {2 * over}) as int))").alias("anyhow"))
+
+    def prefix(least: str, name: str) -> list:
+        return [F.explode(F.expr(f"slice(order, 1, greatest(0, d - {least} + 1 - own)).h")).alias("h"), "centre",
+                F.col("set_id").alias(name), F.col("root").alias(f"root_{name}")]
+
+    return rows.where("unlinked").select(*prefix("anyhow", "a")).join(
+        rows.select(*prefix("at_least", "b")), ["centre", "h"]).where("root_a <> root_b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root`` for sets (``set_id``, ``shingles``) that are
     linked, directly or through others, with a smaller ``set_id``."""
@@ -134,12 +177,16 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     roots = components(links)
     placed = meeting.join(roots, meeting["set_id"] == roots["node"], "left").select(
         "h", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
-    apart = placed.groupBy("h").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("h")
-    rest = stored(placed.join(apart, "h", "left_semi"), "apart")
+    apart = placed.groupBy("h").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("met"),
+        F.min("set_id").alias("centre")).where("low < high").select("h", "met", "centre")
+    rest = stored(placed.join(apart, "h"), "apart")
+    few = rest.where(F.col("met") <= CROWD)
     pairs = (
-        rest.select("h", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-        .join(rest.select("h", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b")), "h")
-        .where("root_a < root_b").where(fits).select("a", "b").distinct()
+        few.select("h", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+        .join(few.select("h", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b")), "h")
+        .where("root_a < root_b").where(fits).select("a", "b")
+        .unionByName(_pairs_by_difference(rest.where(F.col("met") > CROWD), sets, percent)).distinct()
     )
     more = _overlapping(pairs, fragments, percent)
     return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
@@ -158,7 +205,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     columns of ``docs`` are not read; repeated rows are linked like copies.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sizes = stored(rows.mapInArrow(_first(words), "doc_id long, n_shingles long, set_id long, first array<long>"), "sets")
+    sizes = stored(rows.mapInArrow(_first(words), "doc_id long, n_shingles long, set_id long, first array<int>"), "sets")
     classes = sizes.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     alone = (
