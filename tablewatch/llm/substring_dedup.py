@@ -36,8 +36,8 @@ SPAN = 1 << 19
 #: Bits of the table of anchors that occur more than once. It has this size
 #: for any input; once it fills up, more units are looked at.
 SLOTS = 1 << 26
-#: Different units of an anchor that are still sorted in one task.
-SORTED = 500
+#: Different units of an anchor that are still sorted in one task: some 5 MB.
+SORTED = 20_000
 #: Bytes whose suffixes are sorted together, unless one anchor has more.
 BLOCK = 1 << 21
 
