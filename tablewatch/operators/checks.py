@@ -33,6 +33,10 @@ METRIC_CHECKS = ("row_count", "missing_count", "min", "max", "avg", "duplicate_c
 UNGROUPED = ("row_count", "missing_count", "min", "max", "avg")
 
 
+# Types whose minimum, maximum and mean a check can compare with its bounds.
+NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared check."""
@@ -65,18 +69,22 @@ def checks_of(specs: DataFrame, metrics=METRIC_CHECKS, table: str | None = None)
     ]
 
 
-def metric_expr(metric: str, column: str | None, columns: list[str]) -> Column:
+def metric_expr(metric: str, column: str | None, types: Mapping[str, str]) -> Column:
     """Aggregate expression of an ungrouped metric, as double.
 
-    A NULL literal when the metric needs a column the table lacks.
+    ``types`` has the table's columns and their types. A NULL literal when
+    the metric needs a column the table lacks, or a number and the column
+    has none.
     """
     if metric == "row_count":
         return F.count(F.lit(1)).cast("double")
-    if column is None or column not in columns:
+    if column is None or column not in types:
         return F.lit(None).cast("double")
     c = F.col(column)
     if metric == "missing_count":
         return F.count_if(c.isNull()).cast("double")
+    if not types[column].startswith(NUMERIC):
+        return F.lit(None).cast("double")
     if metric == "min":
         return F.min(c).cast("double")
     if metric == "max":
@@ -143,7 +151,7 @@ def table_metrics(df: DataFrame, checks: list[Check]) -> DataFrame:
     parts = []
     simple = [c for c in checks if c.metric in UNGROUPED]
     if simple:
-        row = df.agg(*[metric_expr(c.metric, c.column_name, cols).alias(f"m{n}")
+        row = df.agg(*[metric_expr(c.metric, c.column_name, dict(df.dtypes)).alias(f"m{n}")
                        for n, c in enumerate(simple)])
         parts.append(_unpivot(row, [c.check_id for c in simple]))
     for c in checks:
@@ -197,10 +205,10 @@ def checks_by_group(
     One grouped pass computes every check's value for every group.
     Returns ``check_id, check_name, <group_name>, value, outcome``.
     """
-    cols = df.columns
+    types = dict(df.dtypes)
     usable = [c for c in checks if c.metric in UNGROUPED]
     grouped = df.groupBy(group.alias(group_name)).agg(
-        *[metric_expr(c.metric, c.column_name, cols).alias(f"m{n}") for n, c in enumerate(usable)]
+        *[metric_expr(c.metric, c.column_name, types).alias(f"m{n}") for n, c in enumerate(usable)]
     )
     pairs = F.array(
         *[F.struct(

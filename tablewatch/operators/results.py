@@ -120,20 +120,19 @@ def test_id_parse_known_models(unique_ids: DataFrame, models: DataFrame) -> Data
 
 
 def latest_documents(docs: DataFrame) -> DataFrame:
-    """Per run date, the documents with the latest ``run_at``; copies of
-    the same results count once (the lowest ``artifact_id`` is kept).
+    """Per run date, the document with the latest ``run_at``; of copies, and
+    of different documents with that same time, the one with the lowest
+    ``artifact_id``.
 
-    The latest time per run date is a grouped maximum, joined back with a
-    semi join, and copies collapse in a grouped aggregation keyed on the
-    results themselves: no run date's documents are gathered into one
-    task however many there are.
+    Both choices are grouped aggregates, so no run date's documents are
+    gathered into one task however many there are.
     """
     latest = docs.groupBy("run_date").agg(F.max("run_at").alias("run_at"))
     kept = docs.join(latest, ["run_date", "run_at"], "left_semi")
     cols = docs.columns
     first_copy = F.min_by(F.struct(*cols), F.col("artifact_id")).alias("_doc")
     return (
-        kept.groupBy("run_date", "run_at", "results")
+        kept.groupBy("run_date")
         .agg(first_copy)
         .select(*[F.col(f"_doc.{c}").alias(c) for c in cols])
     )
@@ -168,6 +167,17 @@ def run_results_load(artifacts: DataFrame, project: str = "warehouse") -> DataFr
     return results_log(latest_documents(valid_documents(artifacts)), project)
 
 
+def with_loaded_dates(log: DataFrame, docs: DataFrame) -> DataFrame:
+    """The log with one row per run date of ``docs`` that has nothing but the
+    date. A document without results so still replaces its date's rows."""
+    return log.unionByName(docs.select("run_date").distinct(), allowMissingColumns=True)
+
+
+def logged(stored: DataFrame) -> DataFrame:
+    """The results in a stored log, without the rows that only name a date."""
+    return stored.where(F.col("run_at").isNotNull())
+
+
 def run_summary(log: DataFrame) -> DataFrame:
     """Loaded, passed and failed totals per run date."""
     return log.groupBy("run_date").agg(

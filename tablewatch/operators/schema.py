@@ -76,9 +76,9 @@ def catalog_snapshots(catalog: DataFrame, since=None, until=None, as_of=None) ->
     cat = catalog
     if as_of is not None:
         cat = cat.where(F.col("snapshot_at") <= ts_lit(as_of))
-    cat = cat.withColumn("snapshot_date", utc_date("snapshot_at"))
     if since is not None:
-        cat = cat.where(F.col("snapshot_date") >= date_lit(since))
+        cat = cat.where(F.col("snapshot_at") >= ts_lit(day_of(since)))
+    cat = cat.withColumn("snapshot_date", utc_date("snapshot_at"))
     if until is not None:
         cat = cat.where(F.col("snapshot_date") <= date_lit(until))
     day_keys = ["table_schema", "table_name", "snapshot_date"]

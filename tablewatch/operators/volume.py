@@ -66,7 +66,7 @@ def observed_daily_counts(
         F.struct("observed_at", "row_count").alias("reading"),
     )
     if since is not None:
-        obs = obs.where(F.col("checked_date") >= date_lit(since))
+        obs = obs.where(F.col("reading.observed_at") >= ts_lit(day_of(since)))
     if until is not None:
         obs = obs.where(F.col("checked_date") <= date_lit(until))
     latest = obs.groupBy("table_name", "checked_date").agg(

@@ -14,6 +14,8 @@ Result tables in a store:
 ``quarantine``          artifacts that could not be loaded (overwrite)
 ``check_results``       outcome of each declared check (overwrite)
 ``alerts``              today's alert rows (overwrite)
+``load_totals``         results loaded, passed and failed per run date of the last load
+``quarantine_by_day``   unloadable artifacts of each received day (incremental loader)
 ``load_progress``       received days already loaded by the incremental loader
 """
 
@@ -185,6 +187,8 @@ def schema_snapshot_day(spark: SparkSession, catalog: DataFrame, store: str, as_
     history = history_scan(
         spark, path, sc.HISTORY_SCHEMA, "snapshot_date", d - dt.timedelta(days=1), d - dt.timedelta(days=1)
     )
+    if history is not None and read_stored(spark, path, sc.HISTORY_SCHEMA).isEmpty():
+        history = None  # a history without rows is none: this is the first run
     rows = sc.schema_daily(today, history, as_of)
     write_upsert(spark, rows, path, SCHEMA_KEYS, "snapshot_date", sc.HISTORY_SCHEMA)
     return history_scan(spark, path, sc.HISTORY_SCHEMA, "snapshot_date", d, d)
@@ -203,24 +207,36 @@ def schema_backfill_store(spark: SparkSession, catalog: DataFrame, store: str, u
 # ---------------------------------------------------------------- test results
 
 
+def _replace_results(docs: DataFrame, store: str, project: str) -> DataFrame:
+    """Replace the log's rows of every run date in ``docs`` by those of its
+    latest document there, even if it has none. Returns the new rows."""
+    latest = rs.latest_documents(docs)
+    rows = rs.results_log(latest, project)
+    write_replace_date(rs.with_loaded_dates(rows, latest), table_in(store, "dq_run_results"), "run_date")
+    return rows
+
+
 def load_run_results(
     spark: SparkSession, artifacts: DataFrame, store: str, project: str = "warehouse"
 ) -> DataFrame:
     """Load delivered artifacts into the stored log.
 
     Bad documents are written to ``quarantine``; the log's rows of every
-    run date in the batch are replaced and other dates kept. Returns the
-    loaded, passed and failed totals per run date of the batch.
+    run date in the batch are replaced and other dates kept. The loaded,
+    passed and failed totals per run date of the batch are stored as
+    ``load_totals`` and returned.
     """
     write_replace(ar.run_artifacts_quarantine(artifacts), table_in(store, "quarantine"))
-    log = rs.run_results_load(artifacts, project)
-    write_replace_date(log, table_in(store, "dq_run_results"), "run_date")
-    return rs.run_summary(stored_log(spark, store))
+    rows = _replace_results(ar.valid_documents(artifacts), store, project)
+    totals = table_in(store, "load_totals")
+    write_replace(rs.run_summary(rows), totals)
+    return spark.read.parquet(totals)
 
 
 def stored_log(spark: SparkSession, store: str) -> DataFrame | None:
     """The stored test-result log."""
-    return stored(spark, store, "dq_run_results", rs.LOG_SCHEMA)
+    log = stored(spark, store, "dq_run_results", rs.LOG_SCHEMA)
+    return None if log is None else rs.logged(log)
 
 
 def incremental_results_load(
@@ -228,39 +244,28 @@ def incremental_results_load(
 ) -> DataFrame:
     """Load artifacts by received day, in order, resuming after a stop.
 
-    Days already recorded in ``load_progress`` are skipped. Each remaining
-    day is a batch: per run date its latest document, replacing that run
-    date in the log. Because a batch replaces whole run dates, applying
-    the pending days in order leaves each run date with the rows of the
-    last pending day that carries it; that end state is computed in one
-    job and written with one replacement by run date, then the days are
-    recorded. A stop before the record is fixed by running again, which
-    recomputes the same replacement. Returns the stored log.
+    Each received day is a batch: its bad documents replace that day's in
+    ``quarantine_by_day``, and per run date its latest document replaces the
+    log's rows. The day is then recorded in ``load_progress``. A later call
+    starts with the last recorded day, which may have got more deliveries;
+    earlier days are not read. Returns the stored log.
     """
-    received = utc_date("received_at")
     progress_path = table_in(store, "load_progress")
     done = read_stored(spark, progress_path, PROGRESS_SCHEMA)
     last = done.agg(F.max("received_date")).first()[0] if done is not None else None
     pending = artifacts
     if last is not None:
-        pending = pending.where(received > F.lit(last))
-    docs = ar.valid_documents(pending).withColumn("_received_date", received)
-    last_day = docs.groupBy("run_date").agg(F.max("_received_date").alias("_received_date"))
-    final = docs.join(last_day, ["run_date", "_received_date"], "left_semi").drop(
-        "_received_date"
-    )
-    write_replace_date(
-        rs.results_log(rs.latest_documents(final), project),
-        table_in(store, "dq_run_results"),
-        "run_date",
-    )
-    pending.select(received.alias("received_date")).distinct().write.mode(
-        "append"
-    ).parquet(progress_path)
+        pending = pending.where(F.col("received_at") >= ts_lit(last))
+    days = [r[0] for r in pending.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        batch = pending.where(
+            (F.col("received_at") >= ts_lit(day)) & (F.col("received_at") < ts_lit(day + dt.timedelta(days=1))))
+        bad = ar.run_artifacts_quarantine(batch).withColumn("received_date", F.lit(day))
+        write_replace_date(bad, table_in(store, "quarantine_by_day"), "received_date")
+        _replace_results(ar.valid_documents(batch), store, project)
+        spark.createDataFrame([(day,)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
     log = stored_log(spark, store)
-    if log is None:
-        return spark.createDataFrame([], rs.LOG_SCHEMA)
-    return log
+    return spark.createDataFrame([], rs.LOG_SCHEMA) if log is None else log
 
 
 # ---------------------------------------------------------------- daily run

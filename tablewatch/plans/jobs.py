@@ -43,6 +43,10 @@ CHECKED_TABLES = ("trips", "daily_trips", "zones")
 HISTORY_DAYS = 30
 
 
+# Ways to pay that the trips feed may name.
+PAYMENT_TYPES = ["card", "cash", "no_charge", "dispute", "unknown"]
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
@@ -394,19 +398,8 @@ def test_unique(spark: SparkSession, base: str) -> DataFrame:
 
 
 def test_accepted_values(spark: SparkSession, base: str) -> DataFrame:
-    """payment_type values of trips outside the declared list."""
-    spec = (
-        _t(spark, base, "check_specs")
-        .where(
-            (F.col("metric") == "accepted_values")
-            & (F.col("table_name") == "trips")
-            & (F.col("column_name") == "payment_type")
-        )
-        .select("accepted")
-        .first()
-    )
-    accepted = list(spec.accepted) if spec is not None and spec.accepted else []
-    return at.values_outside(_t(spark, base, "trips"), "payment_type", accepted)
+    """payment_type values of trips outside the known list."""
+    return at.values_outside(_t(spark, base, "trips"), "payment_type", PAYMENT_TYPES)
 
 
 def test_relationships(spark: SparkSession, base: str) -> DataFrame:

@@ -22,15 +22,33 @@ from pyspark.sql import functions as F
 DOCUMENT_SCHEMA = "metadata struct<generated_at: string>, results array<string>"
 RESULT_SCHEMA = "unique_id string, status string, failures bigint, execution_time double"
 
-# ISO-8601 date and time with optional fraction and a Z or +hh:mm offset
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+# ISO-8601 date and time; seconds, their fraction and the offset's minutes are optional
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 INT_MAX = 2147483647
 
 
 def _parsed(artifacts: DataFrame) -> DataFrame:
-    doc = F.from_json(F.col("body"), DOCUMENT_SCHEMA)
-    return artifacts.withColumn("_doc", doc)
+    """Adds ``_doc``, the parsed body, NULL unless that is exactly one JSON
+    value: text behind it, joined documents and single quotes are faults.
+
+    ``explode`` of one value keeps the optimizer from repeating the parser
+    for every field that is read from it.
+    """
+    within = F.from_json(
+        F.concat(F.lit('{"d":['), F.col("body"), F.lit("]}")), "d array<string>",
+        {"allowSingleQuotes": "false"})["d"]
+    one = artifacts.select("*", F.explode(F.array(within)).alias("_within"))
+    doc = F.when(F.size("_within") == 1, F.from_json(F.col("_within")[0], DOCUMENT_SCHEMA))
+    return one.select("*", F.explode(F.array(doc)).alias("_doc")).drop("_within")
+
+
+def instant(text: Column) -> Column:
+    """The timestamp that an ISO-8601 text with offset names, else NULL."""
+    full = F.regexp_replace(text, r"^(.{16})(Z|[+-])", "$1:00$2")
+    full = F.regexp_replace(full, r"([+-]\d{2})$", "$1:00")
+    full = F.regexp_replace(full, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    return F.when(text.rlike(ISO_INSTANT), full.try_cast("timestamp"))
 
 
 def _invalid_reason(doc: Column) -> Column:
@@ -39,7 +57,7 @@ def _invalid_reason(doc: Column) -> Column:
         F.when(doc.isNull() | (doc["metadata"].isNull() & doc["results"].isNull()),
                F.lit("body is not a readable JSON object"))
         .when(gen.isNull(), F.lit("metadata.generated_at is missing"))
-        .when(~gen.rlike(ISO_INSTANT) | gen.try_cast("timestamp").isNull(),
+        .when(instant(gen).isNull(),
               F.lit("metadata.generated_at is not an ISO-8601 instant with offset"))
         .when(doc["results"].isNull(), F.lit("results is missing or not an array"))
     )
@@ -74,7 +92,7 @@ def valid_documents(artifacts: DataFrame) -> DataFrame:
         "file_name",
         "received_at",
         gen.alias("generated_at"),
-        gen.try_cast("timestamp").alias("run_at"),
+        instant(gen).alias("run_at"),
         F.substring(gen, 1, 10).try_cast("date").alias("run_date"),
         F.col("_doc.results").alias("results"),
     )
@@ -85,7 +103,8 @@ def explode_results(docs: DataFrame, keep: list[str]) -> DataFrame:
     the element fields, with ``failures_present`` telling an absent
     ``failures`` key from a JSON null."""
     rows = docs.select(*keep, F.posexplode("results").alias("result_index", "_raw"))
-    elem = F.from_json(F.col("_raw"), RESULT_SCHEMA)
+    rows = rows.select("*", F.explode(F.array(F.from_json("_raw", RESULT_SCHEMA))).alias("_element"))
+    elem = F.col("_element")
     keys = F.json_object_keys(F.col("_raw"))
     failures = elem["failures"]
     return rows.select(

@@ -216,9 +216,9 @@ def start_checks(
     ``stream_check_results``.
     """
     checks = ck.checks_of(specs, ck.UNGROUPED, table=table)
-    columns = stream.columns
+    types = dict(stream.dtypes)
     metrics = stream.agg(
-        *[ck.metric_expr(c.metric, c.column_name, columns).alias(f"m{n}")
+        *[ck.metric_expr(c.metric, c.column_name, types).alias(f"m{n}")
           for n, c in enumerate(checks)]
     )
     path = table_in(store, "stream_check_results")
@@ -284,8 +284,8 @@ def load_documents_batch(batch: DataFrame, batch_id: int, store: str,
     shared_dir(spark)
     winners = rs.latest_documents(candidates).checkpoint(eager=True)
     write_replace_date(winners.select(*KEPT_SCHEMA.fieldNames()), kept_path, "run_date")
-    write_replace_date(rs.results_log(winners, project), table_in(store, "dq_run_results"),
-                       "run_date")
+    log = rs.with_loaded_dates(rs.results_log(winners, project), winners)
+    write_replace_date(log, table_in(store, "dq_run_results"), "run_date")
 
 
 def start_results_load(
@@ -301,7 +301,7 @@ def start_results_load(
 
 
 def read_results_log(spark: SparkSession, store: str) -> DataFrame:
-    return _read(spark, store, "dq_run_results", rs.LOG_SCHEMA)
+    return rs.logged(_read(spark, store, "dq_run_results", rs.LOG_SCHEMA))
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
