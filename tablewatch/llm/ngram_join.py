@@ -163,11 +163,12 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     prefix = f"(n - (n * {percent} + 99) div 100 + 1)"
     meeting = stored(
         grams.join(shared, "h").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("order"))
-        .select("set_id", "n", F.explode(F.expr(
+        .select("set_id", "n", (F.col("n") - F.size("order")).alias("own"), F.explode(F.expr(
             f"slice(order, 1, cast(greatest(0, {prefix} - (n - size(order))) as int))")).alias("o"))
-        .select("set_id", "n", F.col("o.h").alias("h")), "meeting")
+        .select("set_id", "n", "own", F.col("o.h").alias("h")), "meeting")
     fits = F.expr(f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent}")
-    middle = meeting.groupBy("h").agg(F.min(F.struct("set_id", "n")).alias("m")).select(
+    # the centre has the fewest n-grams of its own: of edited copies, the original
+    middle = meeting.groupBy("h").agg(F.min(F.struct("own", "set_id", "n")).alias("m")).select(
         "h", F.col("m.set_id").alias("b"), F.col("m.n").alias("n_b"))
     stars = (
         meeting.withColumnsRenamed({"set_id": "a", "n": "n_a"}).join(middle, "h")
@@ -176,10 +177,10 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     links = stored(_overlapping(stars, fragments, percent), "links")
     roots = components(links)
     placed = meeting.join(roots, meeting["set_id"] == roots["node"], "left").select(
-        "h", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
+        "h", "set_id", "n", "own", F.coalesce("root", "set_id").alias("root"))
     apart = placed.groupBy("h").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("met"),
-        F.min("set_id").alias("centre")).where("low < high").select("h", "met", "centre")
+        F.min(F.struct("own", "set_id")).alias("m")).where("low < high").select("h", "met", F.col("m.set_id").alias("centre"))
     rest = stored(placed.join(apart, "h"), "apart")
     few = rest.where(F.col("met") <= CROWD)
     pairs = (
