@@ -92,7 +92,7 @@ class PieceLattice:
         weight = np.where(piece >= 0, self.weight[np.maximum(piece, 0)], 4 * self.weight.min())
         first_of = np.repeat(firsts, ends - firsts + 1).astype(np.int32)
         depth = end - first_of[start]
-        order = np.argsort(depth.astype(np.int64) << 32 | end)
+        order = np.argsort(depth.astype(np.int64) << 32 | end, kind="stable")
         start, end, piece, weight, depth = (x[order] for x in (start, end, piece, weight, depth))
         node = np.flatnonzero(np.concatenate(([True], end[1:] != end[:-1])))  # first edge into each position
         reach = np.zeros(len(text) + 1)
@@ -112,15 +112,18 @@ class PieceLattice:
         number = np.zeros(len(text) + 1, np.int64)
         number[end[node]] = np.arange(len(node))
         counts = np.diff(np.append(node, len(end)))
-        run = np.cumsum(share)
-        ladder = run - np.repeat(run[node] - share[node], counts) + np.repeat(np.arange(len(node)), counts)
+        for k in range(1, counts.max(initial=0)):
+            later = node[counts > k] + k
+            share[later] += share[later - 1]
+        # whole numbers, so that a draw means the same wherever its word stands
+        ladder = np.repeat(np.arange(len(node)), counts) << 32 | np.minimum(share * 2.0**32, 2**32 - 1).astype(np.int64)
         at, active, taken, owner = ends[which], np.arange(len(words)), [], []
         goal = firsts[which]
         while len(active):
             draws = mix(draws + np.uint64(0x9E3779B97F4A7C15))
-            u = (draws >> np.uint64(11)).astype(float) / 2.0**53
             k = number[at]
-            edge = np.clip(np.searchsorted(ladder, k + u, side="right"), node[k], node[k] + counts[k] - 1)
+            drawn = k << 32 | (draws >> np.uint64(32)).astype(np.int64)
+            edge = np.minimum(np.searchsorted(ladder, drawn, side="right"), node[k] + counts[k] - 1)
             taken.append(piece[edge])
             owner.append(active)
             at = start[edge]

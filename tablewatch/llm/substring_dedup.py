@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.llm import rolling
 from tablewatch.llm.suffix_sort import repeated
-from tablewatch.llm.tables import stored
+from tablewatch.llm.tables import stored, unused
 
 #: Bytes in an anchor gram.
 GRAM = 50
@@ -201,10 +201,12 @@ def _covered(text: bytes, first: list[int] | None, last: list[int] | None, lengt
 
 
 def _with_starts(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with two more columns: the first and the last start of each run."""
     starts = repeated_starts(docs, length).groupBy("doc_id", "text_id").agg(
         F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
     on = docs["doc_id"].cast("long").eqNullSafe(starts["doc_id"]) & (F.xxhash64(docs["text"]) == starts["text_id"])
-    return docs.join(starts, on, "left").select(*[docs[c] for c in docs.columns], starts["_first"], starts["_last"])
+    return docs.join(starts, on, "left").select(
+        *[docs[c] for c in docs.columns], starts["_first"].alias(unused(docs, "_first")), starts["_last"].alias(unused(docs, "_last")))
 
 
 def repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:

@@ -16,6 +16,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def ranked(df: DataFrame, key: str, order: list[Column], name: str,
            rows_per_block: int = 50_000) -> DataFrame:
     """Adds ``name``: the place of each row among those of its ``key``, from
