@@ -182,7 +182,22 @@ def test_segmentations_decode_and_repeat(docs):
     lattice = pieces.PieceLattice(path)
     odd = ["\0 a\0", "▁ ▁", "  x  ", "漢字🙂", " " * 1200, "\r\n"]
     assert [lattice.decode(i) for i in lattice.encode(odd, [1] * 6)] == odd
-    assert len({tuple(lattice.encode(["segmentation"], [k])[0]) for k in range(40)}) > 1
+    assert len({tuple(lattice.encode([TEXTS[0]], [k])[0]) for k in range(40)}) > 1
+
+
+def test_segmentations_are_drawn_by_their_probability():
+    lattice = pieces.PieceLattice(jobs.tokenizer_file("piece_bpe_32k.model"), 0.2)
+    edges = [(a, b, i) for a, b, i in zip(*(x.tolist() for x in lattice._edges(" lower")))]
+
+    def ways(at):
+        return [()] if at == 6 else [(i, *rest) for a, b, i in edges if a == at for rest in ways(b)]
+
+    weight = {w: np.exp(lattice.weight[list(w)].sum()) for w in ways(0)}
+    drawn = collections.Counter(tuple(x.tolist()) for x in lattice.encode(["lower"] * 20_000, list(range(20_000))))
+    assert set(drawn) <= set(weight) and len(weight) > 10
+    for way, w in weight.items():
+        p = w / sum(weight.values())
+        assert abs(drawn[way] - 20_000 * p) <= 5 * (20_000 * p) ** 0.5 + 5
 
 
 def test_languages_on_held_out_texts(spark):
