@@ -153,10 +153,9 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root`` for sets (``set_id``, ``shingles``) that are
     linked, directly or through others, with a smaller ``set_id``."""
     n = F.size("shingles")
-    fragments = stored(
-        sets.select("set_id", n.alias("n"), F.explode(F.array(*[F.struct(
-            F.lit(i).alias("fragment"), _fragment(F.col("shingles"), i).alias("part"))
-            for i in range(1 << COUNT_BITS)])).alias("f")).select("set_id", "n", "f.fragment", "f.part"), "fragments")
+    fragments = sets.select("set_id", n.alias("n"), F.explode(F.array(*[F.struct(
+        F.lit(i).alias("fragment"), _fragment(F.col("shingles"), i).alias("part"))
+        for i in range(1 << COUNT_BITS)])).alias("f")).select("set_id", "n", "f.fragment", "f.part")
     grams = sets.select("set_id", n.alias("n"), F.explode("shingles").alias("h"))
     shared = grams.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
     # of a set's n-grams, those that no other has come first in the order
