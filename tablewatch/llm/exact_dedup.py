@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.llm.tables import stored
+from tablewatch.llm.tables import chosen, stored, text_id
 
 #: Digests that one summary keeps, and so the rows of the broadcast table.
 COUNTERS = 1000
@@ -28,8 +28,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pc.ascii_lower(pc.fill_null(batch.column("text"), "")).cast(pa.binary())
         found = [hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in texts]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(found, pa.string())], ["doc_id", "text_sha256"])
+        yield batch.set_column(batch.schema.get_field_index("text"), "text_sha256", pa.array(found, pa.string()))
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -69,6 +68,19 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     )
 
 
+def _grouped(digests: DataFrame, rank: Column, counters: int) -> DataFrame:
+    """``digests`` with the largest ``rank`` among equal ones as ``best``, and
+    their number as ``group_size``."""
+    winner = [F.max(rank).alias("best"), F.count("*").alias("group_size")]
+    candidates = stored(frequent_digests(digests, counters), "frequent")
+    heavy = stored(
+        digests.join(F.broadcast(candidates), "text_sha256").groupBy("text_sha256").agg(*winner), "winners")
+    split = digests.join(F.broadcast(heavy), "text_sha256", "left")
+    rest = digests.join(F.broadcast(heavy), "text_sha256", "left_anti")
+    return split.where("group_size is not null").unionByName(
+        rest.join(rest.groupBy("text_sha256").agg(*winner), "text_sha256"))
+
+
 def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id`` (largest id among equal
     texts), ``group_size``, ``kept`` and ``text_sha256``.
@@ -79,23 +91,20 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     and all rows of the largest id say ``kept``. Rows with a null id never
     win against others; a group of nothing else has a null ``keep_id``.
     """
-    digests = stored(text_digests(docs), "digests")
-    winner = [F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
-    candidates = stored(frequent_digests(digests, counters), "frequent")
-    heavy = stored(
-        digests.join(F.broadcast(candidates), "text_sha256").groupBy("text_sha256").agg(*winner), "winners")
-    split = digests.join(F.broadcast(heavy), "text_sha256", "left")
-    rest = digests.join(F.broadcast(heavy), "text_sha256", "left_anti")
-    settled = split.where("group_size is not null").unionByName(
-        rest.join(rest.groupBy("text_sha256").agg(*winner), "text_sha256"))
-    return settled.select(
-        "doc_id", "keep_id", "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    found = _grouped(stored(text_digests(docs), "digests"), F.col("doc_id"), counters)
+    return found.select(
+        "doc_id", F.col("best").alias("keep_id"), "group_size",
+        F.col("doc_id").eqNullSafe(F.col("best")).alias("kept"), "text_sha256")
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is the kept one of its group, all
-    columns as they were; rows with a null id are treated as in
-    :func:`exact_duplicates`."""
-    dropped = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """Exactly one row of ``docs`` for each text, all columns as they were.
+
+    Texts are equal as in :func:`exact_duplicates`, and the largest id stays;
+    where several rows have it, one of them does.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_id(docs).alias("text_id"), "text")
+    digests = stored(rows.mapInArrow(_digests, "doc_id long, text_id long, text_sha256 string"), "digests")
+    found = _grouped(digests, F.struct("doc_id", "text_id"), COUNTERS)
+    kept = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_id") == F.col("best.text_id"))
+    return chosen(docs, found.select("doc_id", "text_id", kept.alias("kept")))

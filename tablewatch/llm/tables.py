@@ -24,6 +24,32 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def text_id(docs: DataFrame) -> Column:
+    """A hash of ``text``. Ids may be missing or used twice; with this beside
+    it, one still says which text is meant."""
+    return F.xxhash64(docs["text"])
+
+
+def chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` (``doc_id``, ``text_id``,
+    ``kept``; one row for each that was looked at) keeps or lacks. Where rows
+    with the same id and text are kept, one of them stays."""
+    marks = stored(
+        judged.groupBy("doc_id", "text_id").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+        .where("copies > 1 or not kept").select("doc_id", "text_id", "kept"), "marks")
+    repeated = marks.where("kept")
+
+    def same(marks: DataFrame) -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(marks["doc_id"]) & (text_id(docs) == marks["text_id"])
+
+    rest = docs.join(marks, same(marks), "left_anti")
+    if repeated.isEmpty():
+        return rest
+    key = unused(docs, "_text_id")
+    copies = docs.join(repeated, same(repeated), "left_semi").withColumn(key, text_id(docs))
+    return rest.union(copies.dropDuplicates([key]).drop(key))
+
+
 def ranked(df: DataFrame, key: str, order: list[Column], name: str,
            rows_per_block: int = 50_000) -> DataFrame:
     """Adds ``name``: the place of each row among those of its ``key``, from

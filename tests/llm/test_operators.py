@@ -72,6 +72,18 @@ def test_exact_duplicates(docs, counters):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_repeated_rows_leave_one_whole_text(spark):
+    # made-up texts; the long one was delivered twice, and once more in capitals
+    long = " ".join(f"word{i}" for i in range(100))
+    rows = [(7, long, "a"), (7, long, "b"), (7, long.upper(), "a"), (3, long, "a"), (None, "x", "a"), (None, "x", "a"), (8, None, "a"), (8, "", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _text_id string")
+    kept = exact_dedup.without_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, _lower(r.text)) for r in kept.collect()) == [(0, "x"), (7, long), (8, "")]
+    left = substring_dedup.without_repeats(ngram_join.one_of_each(kept), 200)
+    assert sorted(_lower(r.text) for r in left.collect()) == ["", long, "x"]
+
+
 @pytest.mark.parametrize("crowd", [1, 32])
 def test_similar_documents(docs, crowd, monkeypatch):
     monkeypatch.setattr(ngram_join, "CROWD", crowd)
