@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tablewatch.llm.components import components
 from tablewatch.llm.rolling import mix
 from tablewatch.llm.shingles import shingle_set
-from tablewatch.llm.tables import stored
+from tablewatch.llm.tables import chosen, stored, text_id
 
 #: Share of the global order, as a power of two, that the first fragment has.
 FIRST_BITS = 2
@@ -55,13 +55,13 @@ def set_id(shingles: np.ndarray) -> int | None:
 def _first(words: int):
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), words) for t in batch.column(1).cast(pa.binary())]
+            sets = [shingle_set(t.as_py(), words) for t in batch.column(2).cast(pa.binary())]
             part = [s[: np.searchsorted(s, np.uint64(1 << (64 - FIRST_BITS)))]>> np.uint64(30) for s in sets]
             part = [p.astype(np.uint32).view(np.int32) for p in part]  # half the bits do to tell that one is shared
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_id(s) for s in sets], pa.int64()), pa.array(part, pa.list_(pa.int32()))],
-                ["doc_id", "n_shingles", "set_id", "first"])
+                ["doc_id", "text_id", "n_shingles", "set_id", "first"])
 
     return first
 
@@ -192,22 +192,16 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` (the size of its set)
-    and ``component_id``, the smallest ``doc_id`` it is linked with, directly
-    or through others, or its own.
-
-    A set holds the distinct runs of ``words`` words of the whole text after
-    lower-casing A-Z; a shorter text is one run, and a null text or one
-    without words has an empty set and no links. Two documents are linked
-    when their sets' intersection is at least ``percent`` hundredths of their
-    union. N-grams and whole sets are told apart by 64-bit hashes. Other
-    columns of ``docs`` are not read; repeated rows are linked like copies.
-    """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sizes = stored(rows.mapInArrow(_first(words), "doc_id long, n_shingles long, set_id long, first array<int>"), "sets")
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_id`` and ``n_shingles`` of each document, and the
+    ``best`` of its group: the smallest id that isn't null, and of its texts
+    the one with the smallest ``text_id``. It is null for empty sets."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_id(docs).alias("text_id"), "text")
+    sizes = stored(rows.mapInArrow(
+        _first(words), "doc_id long, text_id long, n_shingles long, set_id long, first array<int>"), "sets")
     classes = sizes.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("best"),
+        F.first("n_shingles").alias("n"))
     alone = (
         sizes.select(F.explode("first").alias("h"), "set_id").groupBy("h")
         .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
@@ -215,22 +209,38 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
     open_ = classes.join(alone, "set_id", "left").where(
         F.coalesce("own", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
-    needed = docs.sparkSession.sparkContext.broadcast(_slots(open_))
+    needed = docs.sparkSession.sparkContext.broadcast(_slots(open_.select("best.doc_id")))
     sets = stored(
         rows.select("text", _slot(F.col("doc_id")).alias("slot"))
         .mapInArrow(_whole(words, needed), "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "open")
     roots = similar_sets(sets, percent)
     grouped = classes.join(roots, classes["set_id"] == roots["node"], "left").select(
-        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = grouped.join(smallest, "root").select("set_id", "component_id")
-    return sizes.join(found, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "set_id", "best", F.coalesce("root", "set_id").alias("root"))
+    smallest = grouped.groupBy("root").agg(F.min("best").alias("best"))
+    found = grouped.select("set_id", "root").join(smallest, "root").select("set_id", "best")
+    return sizes.join(found, "set_id", "left").select("doc_id", "text_id", "n_shingles", "best")
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` (the size of its set)
+    and ``component_id``, the smallest ``doc_id`` it is linked with, directly
+    or through others, or its own.
+
+    A set holds the distinct runs of ``words`` words of the whole text after
+    lower-casing A-Z; a shorter text is one run, and a null text or one
+    without words has an empty set and no links. Two documents are linked
+    when their sets' intersection is at least ``percent`` hundredths of their
+    union. N-grams and whole sets are told apart by 64-bit hashes. Other
+    columns of ``docs`` are not read; repeated rows are linked like copies.
+    """
+    return _grouped(docs, words, percent).select(
+        "doc_id", "n_shingles", F.coalesce("best.doc_id", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that stand for their group of similar documents:
-    those with its smallest ``doc_id``; all columns stay as they were."""
-    dropped = similar_documents(docs, words, percent).where("doc_id <> component_id").select(
-        F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """One row of ``docs`` for each group of similar documents, with its
+    smallest ``doc_id``, and all rows without words; all columns stay as they
+    were. Rows with a null id stand for a group only where no other does."""
+    kept = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_id") == F.col("best.text_id"))
+    return chosen(docs, _grouped(docs, words, percent).where("best is not null").select(
+        "doc_id", "text_id", kept.alias("kept")))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.llm.shingles import SPACE
-from tablewatch.llm.tables import stored
+from tablewatch.llm.tables import stored, text_id
 
 #: Labelled documents that the style model is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -82,10 +82,23 @@ def document_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     accepted. Without labels of both kinds every other text scores a half
     and is accepted. Repeated rows are scored alike.
     """
+    return _scored(docs, labels, host, path, prior_rows, training_rows).select(
+        "doc_id", "style_score", "site_score", "score", "accepted")
+
+
+def _site(part: Column) -> Column:
+    return F.coalesce(part.cast("string"), F.lit(""))
+
+
+def _scored(docs: DataFrame, labels: DataFrame, host: Column, path: Column, prior_rows: float = 50.0,
+            training_rows: int = TRAINING_ROWS, texts: bool = False) -> DataFrame:
+    """:func:`document_quality` with ``host`` and ``path``, and if ``texts``
+    also with ``text_id``."""
+    beside = ["text_id"] if texts else []
     rows = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(host.cast("string"), F.lit("")).alias("host"),
-                    F.coalesce(path.cast("string"), F.lit("")).alias("path"), "text")
-        .mapInArrow(_styles, "doc_id long, host string, path string, style array<float>"), "styles")
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), _site(host).alias("host"),
+                    _site(path).alias("path"), "text", *[text_id(docs).alias(c) for c in beside])
+        .mapInArrow(_styles, "doc_id long, host string, path string, style array<float>" + ", text_id long" * texts), "styles")
     sample = (
         rows.select("doc_id", "style").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows).toPandas()
@@ -96,7 +109,7 @@ def document_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     terms = F.zip_with("style", F.array(*map(F.lit, weights.tolist())), lambda a, b: a * b)
     logit = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
     blank = F.element_at("style", -1) == 0
-    judged = rows.select("doc_id", "host", "path", blank.alias("_blank"), (1 / (1 + F.exp(-F.greatest(
+    judged = rows.select("doc_id", "host", "path", *beside, blank.alias("_blank"), (1 / (1 + F.exp(-F.greatest(
         F.lit(-20.0), F.least(F.lit(20.0), logit))))).alias("style_score"))
     sums = [F.sum("style_score").alias("_good"), F.count("*").alias("_rows")]
     paths = judged.where("not _blank").groupBy("host", "path").agg(*sums)
@@ -110,13 +123,15 @@ def document_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     both = 1 / (1 + F.exp(-(_odds(F.col("style_score")) + shift)))
     scored = judged.join(sites, ["host", "path"], "left").withColumn(
         "score", F.when(F.col("_blank"), 0.0).otherwise(both))
-    return scored.select("doc_id", F.when(F.col("_blank"), 0.0).otherwise(F.col("style_score")).alias("style_score"),
+    return scored.select("doc_id", "host", "path", *beside, F.when(F.col("_blank"), 0.0).otherwise(F.col("style_score")).alias("style_score"),
                          F.coalesce("site_score", F.lit(overall)).alias("site_score"), "score",
                          (~F.col("_blank") & (F.round("score", 9) >= 0.5)).alias("accepted"))
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
     """The rows of ``docs`` that :func:`document_quality` accepts, unchanged."""
-    rejected = document_quality(docs, labels, host, path).where("not accepted").select(
-        F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+    rejected = _scored(docs, labels, host, path, texts=True).where("not accepted").select(
+        *[F.col(c).alias(f"_{c}") for c in ("doc_id", "text_id", "host", "path")]).distinct()
+    return docs.join(
+        rejected, docs["doc_id"].cast("long").eqNullSafe(rejected["_doc_id"]) & (text_id(docs) == rejected["_text_id"])
+        & (_site(host) == rejected["_host"]) & (_site(path) == rejected["_path"]), "left_anti")

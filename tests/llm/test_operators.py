@@ -84,6 +84,23 @@ def test_repeated_rows_leave_one_whole_text(spark):
     assert sorted(_lower(r.text) for r in left.collect()) == ["", long, "x"]
 
 
+def test_missing_and_reused_ids_lose_no_other_text(spark):
+    # made-up texts: under one id, or none, stand a copy, a near copy, a blank and a text of its own
+    text = {k: " ".join(f"{k}{i}" for i in range(100)) for k in "abc"}
+    near = text["a"] + " end"
+    rows = [(1, text["a"]), (9, text["a"])]
+    rows += [(i, t) for i, own in ((None, "b"), (5, "c")) for t in (text["a"], near, " ", text[own])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("x"))
+    key = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    accepted = quality.accepted_documents(docs, labels, docs["lang"], docs["lang"])
+    assert key(accepted) == sorted((i or 0, t) for i, t in rows if t != " ")
+    assert key(exact_dedup.without_duplicates(docs)) == sorted(
+        [(9, text["a"]), (5, near), (5, " "), (0, text["b"]), (5, text["c"])])
+    assert key(ngram_join.one_of_each(docs)) == sorted(
+        [(1, text["a"]), (0, " "), (5, " "), (0, text["b"]), (5, text["c"])])
+
+
 @pytest.mark.parametrize("crowd", [1, 32])
 def test_similar_documents(docs, crowd, monkeypatch):
     monkeypatch.setattr(ngram_join, "CROWD", crowd)
