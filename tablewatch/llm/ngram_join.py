@@ -112,6 +112,14 @@ def _overlapping(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFr
     )
 
 
+def _between_groups(each: DataFrame) -> DataFrame:
+    """``centre``, ``h`` and number of sets ``df`` of the differences that
+    sets with different roots share. The others come first in the order, as
+    those of a single set do: nothing is left to be found there."""
+    return each.groupBy("centre", "h").agg(
+        F.count("*").alias("df"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("centre", "h", "df")
+
+
 def _pairs_by_difference(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets around one ``centre`` that may be linked although their
     roots differ.
@@ -129,8 +137,8 @@ def _pairs_by_difference(crowd: DataFrame, sets: DataFrame, percent: int) -> Dat
     apart = stored(
         members.where("set_id <> centre").join(sets, "set_id").join(centres, "centre")
         .select("centre", "set_id", "n", "root", F.size("middle").alias("m"), differing.alias("differing")), "differences")
-    each = apart.select("centre", "set_id", F.explode("differing").alias("h"))
-    shared = each.groupBy("centre", "h").agg(F.count("*").alias("df")).where("df > 1")
+    each = apart.select("centre", "set_id", "root", F.explode("differing").alias("h"))
+    shared = _between_groups(each)
     order = each.join(shared, ["centre", "h"]).groupBy("centre", "set_id").agg(
         F.sort_array(F.collect_list(F.struct("df", "h"))).alias("order"))
     over, under = 100 + percent, 100 - percent

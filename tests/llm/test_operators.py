@@ -118,6 +118,12 @@ def test_similar_documents(docs, crowd, monkeypatch):
     assert _rows(got, "doc_id", "n_shingles", "component_id") == sorted((i, len(s), root[i]) for i, s in sets.items())
 
 
+def test_differences_within_one_group_are_not_paired(spark):
+    family = [(0, i, 5, h) for i in range(40) for h in (1, 2)]
+    each = spark.createDataFrame([*family, (0, 90, 6, 2), (0, 90, 6, 3)], "centre long, set_id long, root long, h long")
+    assert _rows(ngram_join._between_groups(each), "centre", "h", "df") == [(0, 2, 41)]
+
+
 @pytest.mark.parametrize("most", [0, 20_000])
 def test_repeated_bytes(docs, most, monkeypatch):
     monkeypatch.setattr(substring_dedup, "SORTED", most)
