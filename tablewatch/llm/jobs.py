@@ -22,6 +22,7 @@ from tablewatch.llm import (
     quality,
     shard_tree,
     substring_dedup,
+    token_counts,
 )
 from tablewatch.sources.tables import read_table
 
@@ -81,3 +82,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document also stands elsewhere in the corpus."""
     return substring_dedup.repeated_bytes(read_table(spark, folder, "documents"), 200)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document, and which have more than 512."""
+    return token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 512)

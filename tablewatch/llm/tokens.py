@@ -23,10 +23,11 @@ PLAIN = regex.compile(r"[!-~\u00a1-\u012f]*")
 MARKS = frozenset(".,;:!?")
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in the vocabulary."""
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte of a UTF-8 text in the vocabulary."""
     level, found = ByteLevel(add_prefix_space=False, use_regex=False), {}
-    for c in map(chr, range(33, 0x180)):
+    starts = [*range(0x180, 0x800, 64), 0x800, *range(0x1000, 0x10000, 0x1000), *range(0x10000, 0x110000, 0x30000)]
+    for c in map(chr, [*range(0x180), *starts, 0x10FFFF]):
         found |= dict(zip(c.encode(), level.pre_tokenize_str(c)[0][0], strict=True))
     return found
 
@@ -59,11 +60,11 @@ class WordEncoder:
     def __init__(self, path: str, limit: int = 800_000):
         self.full = Tokenizer.from_file(path)
         self.full.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.model, self.letters = self.full.model, _byte_letters()
+        self.model, self.letters = self.full.model, byte_letters()
         self.words, self.parts = _Kept(self._word, limit), _Kept(self._part, limit)
 
     def _part(self, part: str) -> bytes:
-        letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        letters = part.encode().decode("latin-1").translate(self.letters)
         return _packed([t.id for t in self.model.tokenize(letters)])
 
     def _word(self, word: str) -> bytes:
