@@ -23,7 +23,7 @@ from tablewatch.llm.tokens import byte_letters
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters outside these blocks may have been a letter in one version of
 #: Unicode and not yet in another; the library itself cuts texts with them.
-UNSETTLED = regex.compile(r"[^\x00-ԯ -⁯　-鿿가-힣＀-￯]")
+UNSETTLED = regex.compile(r"[^\x00-\u052f\u2000-\u206f\u3000-\u9fff\uac00-\ud7a3\uff00-\uffef]")
 #: A place between two words, whatever stands around it.
 GAP = regex.compile(r"(?<=\S) (?=\S)")
 #: Characters that are cut into words together.
