@@ -34,6 +34,7 @@ from tablewatch.operators import results as rs
 from tablewatch.operators import schema as sc
 from tablewatch.operators import volume as vo
 from tablewatch.plans import daily as dl
+from tablewatch.plans import lasting as ls
 from tablewatch.sources import artifacts as ar
 from tablewatch.sources.store import new_store, read_stored, table_in, write_replace
 from tablewatch.sources.tables import read_table
@@ -526,3 +527,19 @@ def daily_run(spark: SparkSession, base: str) -> DataFrame:
     dl.rowcount_drift_backfill_store(spark, tables["table_counts"], store, as_of, _yesterday(as_of))
     dl.schema_backfill_store(spark, tables["column_catalog"], store, _yesterday(as_of))
     return dl.daily_run(spark, tables, MONITORED_FRESHNESS, store, as_of)
+
+
+def daily_run_on_store(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The status boards of the last two days, each run on top of what the
+    store already held: yesterday as of midnight, today as of the clock.
+
+    A new store is first filled with the history before them. Calling this
+    again with the same ``store`` only reads the two boards.
+    """
+    as_of = session_as_of(spark)
+    store = store or new_store(spark, "lasting")
+    names = CHECKED_TABLES + ("check_specs", "table_counts", "column_catalog", "run_artifacts")
+    tables = {n: _t(spark, base, n) for n in names}
+    ls.start_store(spark, tables, store, _yesterday(as_of))
+    boards = [ls.run_day(spark, tables, MONITORED_FRESHNESS, store, clock) for clock in (day_of(as_of), as_of)]
+    return boards[0].unionByName(boards[1])

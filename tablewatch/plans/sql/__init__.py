@@ -17,13 +17,16 @@ _HERE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def load(name: str) -> str:
-    """Text of ``<name>.sql`` beside this module, with the statements it
-    names in double braces put in as subqueries."""
-    text = (_HERE / f"{name}.sql").read_text()
+def filled(text: str) -> str:
+    """A statement with those that it names in double braces put in."""
     return _INCLUDE.sub(lambda m: load(m.group(1)), text)
 
 
+def load(name: str) -> str:
+    """Text of ``<name>.sql`` beside this module, filled in."""
+    return filled((_HERE / f"{name}.sql").read_text())
+
+
 def names() -> list[str]:
     """Every statement available."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
