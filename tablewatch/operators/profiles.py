@@ -9,12 +9,16 @@ partial states merge across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.config import DEFAULTS, ts_lit
 from tablewatch.functions.timecols import hours_between, utc_date
-from tablewatch.operators.freshness import freshness_status
+from tablewatch.operators.checks import NUMERIC
+from tablewatch.operators.freshness import as_instant, freshness_status
 from tablewatch.operators.volume import qualified_name
 
 
@@ -128,3 +132,36 @@ def count_change_freshness(
         F.col("_last.row_count").alias("last_row_count"),
         freshness_status(hours, max_hours).alias("status"),
     )
+
+
+def _profile(name: str, df: DataFrame) -> DataFrame:
+    """One row per column of a table, from one pass over it. Distinct values
+    are counted by sketches of their hashes, so all types cost the same."""
+    figures, rows = {"rows": F.count(F.lit(1))}, []
+    for i, f in enumerate(df.schema.fields):
+        c, kind = F.col(f"`{f.name}`"), f.dataType.simpleString()
+        number, time = kind.startswith(NUMERIC), kind.startswith(("date", "timestamp"))
+        value = c.cast("double") if number else F.lit(None).cast("double")
+        instant = as_instant(c, f.dataType) if time else F.lit(None).cast("timestamp")
+        own = {
+            "nulls": F.count_if(c.isNull()),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), F.lit(14))),
+            "min_value": F.min(value),
+            "max_value": F.max(value),
+            "mean_value": F.avg(value),
+            "earliest": F.min(instant),
+            "latest": F.max(instant),
+        }
+        figures |= {f"{n}{i}": e for n, e in own.items()}
+        rows.append(F.struct(
+            F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.col("rows").alias("rows"),
+            *(F.col(f"{n}{i}").alias(n) for n in own)))
+    return df.agg(*(e.alias(n) for n, e in figures.items())).select(F.inline(F.array(*rows)))
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: ``rows``, ``nulls``,
+    ``approx_distinct`` (of the values that are not null, mostly within 2 %),
+    ``min_value``, ``max_value`` and ``mean_value`` of numbers (NaN is above
+    all others), and ``earliest`` and ``latest`` of dates and timestamps."""
+    return reduce(DataFrame.unionByName, [_profile(n, df) for n, df in tables.items()])

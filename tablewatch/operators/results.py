@@ -13,7 +13,7 @@ null and otherwise rounded half-even to four places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 from tablewatch.config import date_lit
 from tablewatch.functions.testids import split_test_name, test_name_of, test_type_of
 from tablewatch.operators.topk import top_k_per_group
-from tablewatch.sources.artifacts import explode_results, valid_documents
+from tablewatch.sources.artifacts import explode_results, valid_documents, with_run
 
 LOG_SCHEMA = StructType(
     [
@@ -223,3 +223,25 @@ def report_failed_tests(log: DataFrame) -> DataFrame:
         .select("test_name", "model_name", "column_name", "failures", "run_at")
         .orderBy(F.desc("run_at"), "test_name")
     )
+
+
+def load_report(artifacts: DataFrame) -> DataFrame:
+    """What became of each delivered document: its ``loaded``, ``passed`` and
+    ``failed`` results and an ``outcome``: ``current`` when no valid document
+    of its run date is from a later run, else ``superseded``; ``quarantined``,
+    with no figures, when it cannot be loaded."""
+    docs = with_run(artifacts)
+    statuses = F.transform("results", lambda r: F.get_json_object(r, "$.status"))
+
+    def having(status: str) -> Column:
+        return F.size(F.filter(statuses, lambda s: s == F.lit(status))).cast("long")
+
+    counted = docs.select(
+        "artifact_id", "file_name", "received_at", "run_date", "run_at", F.size("results").cast("long").alias("loaded"),
+        having("pass").alias("passed"), having("fail").alias("failed"))
+    latest = docs.groupBy("run_date").agg(F.max("run_at").alias("latest"))
+    outcome = F.when(F.col("run_at").isNull(), F.lit("quarantined")).when(
+        F.col("run_at") == F.col("latest"), F.lit("current")).otherwise(F.lit("superseded"))
+    figures = [F.when(F.col("run_at").isNotNull(), F.col(c)).alias(c) for c in ("loaded", "passed", "failed")]
+    return counted.join(latest, "run_date", "left").select(
+        "artifact_id", "file_name", "received_at", "run_date", "run_at", *figures, outcome.alias("outcome"))

@@ -19,25 +19,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.config import DEFAULTS, date_lit, day_of, session_as_of, ts_lit
 from tablewatch.functions.timecols import utc_date
 from tablewatch.operators import alerts as al
 from tablewatch.operators import assertions as at
+from tablewatch.operators import check_history as ch
 from tablewatch.operators import checks as ck
+from tablewatch.operators import failing_rows as fa
 from tablewatch.operators import freshness as fr
+from tablewatch.operators import incidents as ic
 from tablewatch.operators import probes as pr
 from tablewatch.operators import profiles as pf
+from tablewatch.operators import reconciliation as rc
 from tablewatch.operators import results as rs
 from tablewatch.operators import schema as sc
 from tablewatch.operators import volume as vo
 from tablewatch.plans import daily as dl
 from tablewatch.plans import lasting as ls
 from tablewatch.sources import artifacts as ar
-from tablewatch.sources.store import new_store, read_stored, table_in, write_replace
-from tablewatch.sources.tables import read_table
+from tablewatch.sources.store import new_store, read_stored, table_in, write_replace, write_replace_date
+from tablewatch.sources.tables import existing, read_table, table_path
 
 MONITORED_FRESHNESS = (("trips", "pickup_ts"), ("daily_trips", "trip_date"))
 CHECKED_TABLES = ("trips", "daily_trips", "zones")
@@ -467,6 +471,58 @@ def approx_fare_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return pf.approx_quantiles_by_day(_t(spark, base, "trips"), "fare_amount", "pickup_ts")
 
 
+def column_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Nulls, distinct values, range and mean of every monitored column."""
+    return pf.column_profile(_checked(spark, base))
+
+
+def daily_rollup_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """The daily rollup beside the trips that it summarises."""
+    return rc.rollup_reconciliation(_t(spark, base, "daily_trips"), _t(spark, base, "trips"))
+
+
+def failing_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Every trips row that breaks a declared rule, with its load batch."""
+    return fa.failing_rows(_t(spark, base, "check_specs"), _checked(spark, base), "trips", ["trip_id", "batch_id", "loaded_at"])
+
+
+def check_result_history(spark: SparkSession, base: str) -> DataFrame:
+    """Value, outcome and margin of each metric check at each day's end,
+    stored by date."""
+    last = day_of(session_as_of(spark))
+    days = [last - dt.timedelta(days=i) for i in range(HISTORY_DAYS, -1, -1)]
+    landed = {n: ls.ARRIVAL[n] for n in ("trips", "daily_trips")}
+    rows = ch.check_history(_t(spark, base, "check_specs"), _checked(spark, base), landed, days)
+    path = table_in(new_store(spark, "checks"), "check_history")
+    write_replace_date(rows, path, "check_date")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def incident_log(spark: SparkSession, base: str) -> DataFrame:
+    """For how long tables stayed drifted or stale and tests kept failing."""
+    def verdicts(df: DataFrame, kind: str, subject: str, date: Column, bad: Column) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), F.col(subject).alias("subject"), date.alias("date"), bad.alias("bad"))
+
+    drift = verdicts(_backfill_rows(spark, base, session_as_of(spark)), "drift", "table_name", F.col("checked_date"),
+                     F.col("drift_status") == "DRIFT_DETECTED")
+    stale = verdicts(freshness_timeline(spark, base), "stale", "table_name", utc_date("checked_at"), F.col("freshness_status") == "STALE")
+    tests = verdicts(_log(spark, base).where(F.col("status").isin("pass", "fail")), "test", "test_name", F.col("run_date"),
+                     F.col("status") == "fail")
+    return ic.incident_log(drift.unionByName(stale).unionByName(tests))
+
+
+def run_results_load_report(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each delivered run document."""
+    return rs.load_report(_artifacts(spark, base))
+
+
+def live_schema_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The columns of the monitored tables as they stand; a table that does
+    not exist has none."""
+    tables = existing(spark, {n: table_path(base, n) for n in CHECKED_TABLES})
+    return sc.schema_snapshot(spark, tables, session_as_of(spark), "staging")
+
+
 # ------------------------------------------------------------ alerts and the daily run
 
 

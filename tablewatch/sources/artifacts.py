@@ -98,6 +98,26 @@ def valid_documents(artifacts: DataFrame) -> DataFrame:
     )
 
 
+def with_run(artifacts: DataFrame) -> DataFrame:
+    """All artifacts as ``artifact_id, file_name, received_at, generated_at,
+    run_at, run_date, results`` (``results`` as raw JSON texts); the last four
+    are NULL for invalid ones.
+
+    ``run_at`` is the instant of ``generated_at``; ``run_date`` is the date
+    written in its first ten characters, in the document's own offset.
+    """
+    gen = F.col("_doc.metadata.generated_at")
+    of_run = {
+        "generated_at": gen,
+        "run_at": instant(gen),
+        "run_date": F.substring(gen, 1, 10).try_cast("date"),
+        "results": F.col("_doc.results"),
+    }
+    return with_validity(artifacts).select(
+        "artifact_id", "file_name", "received_at",
+        *(F.when(F.col("_reason").isNull(), c).alias(n) for n, c in of_run.items()))
+
+
 def explode_results(docs: DataFrame, keep: list[str]) -> DataFrame:
     """One row per result element: ``keep`` columns, ``result_index`` and
     the element fields, with ``failures_present`` telling an absent

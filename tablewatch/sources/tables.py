@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,6 +39,18 @@ def source_scan(
     return spark.table(src)
 
 
+def existing(spark: SparkSession, sources: Mapping[str, str | DataFrame]) -> dict[str, DataFrame]:
+    """The sources that exist, resolved by name. Other faults are raised."""
+    found = {}
+    for name in sources:
+        try:
+            found[name] = source_scan(spark, sources, name)
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+    return found
+
+
 def load_tables(
     spark: SparkSession, base: str, names: list[str] | tuple[str, ...]
 ) -> dict[str, DataFrame]:

@@ -1,10 +1,12 @@
 """Spec-driven jobs against one DuckDB query per declared spec."""
 
+import datetime as dt
 import math
 
 import duckdb
 import pytest
 
+from tablewatch.operators.failing_rows import failing_rows
 from tablewatch.plans import jobs
 
 from oracle import TABLES
@@ -152,3 +154,104 @@ def test_not_null_every_trips_column(spark, request, which):
     rows = jobs.test_not_null(spark, base).collect()
     assert {r.column_name: (r.failures, r.status) for r in rows} == want
     assert {(r.test_type, r.model_name) for r in rows} == {("not_null", "trips")}
+
+
+def _rule(s, columns):
+    """The SQL condition of trips rows that break a declared rule, or None."""
+    c, metric, op, lo = s["column_name"], s["metric"], s["op"], s["bound_lo"]
+    if c not in columns:
+        return None
+    if metric in ("missing_count", "not_null"):
+        return f"{c} IS NULL"
+    if metric in ("unique", "duplicate_count"):
+        return f"{c} IN (SELECT {c} FROM trips GROUP BY 1 HAVING count(*) > 1)"
+    if metric == "accepted_values" and s["accepted"] is not None:
+        return f"{c} NOT IN ({', '.join(repr(a) for a in s['accepted'])})"
+    if metric == "relationships" and s["ref_table"]:
+        return f"{c} NOT IN (SELECT {s['ref_column']} FROM {s['ref_table']} WHERE {s['ref_column']} IS NOT NULL)"
+    if (metric, op) in (("min", ">"), ("min", ">="), ("max", "<=")) and lo is not None:
+        return f"NOT {c} {op} {lo}"
+    return None
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_failing_trips(spark, request, which):
+    base = request.getfixturevalue(which)
+    con, want = _con(base), []
+    columns = _columns(con, "trips")
+    for s in con.sql("SELECT * FROM check_specs WHERE table_name = 'trips'").to_arrow_table().to_pylist():
+        rule = _rule(s, columns)
+        if rule:
+            found = con.sql(f"SELECT trip_id, batch_id, epoch_us(loaded_at) FROM trips WHERE {rule}").fetchall()
+            want += [(s["check_id"], s["check_name"], *r) for r in found]
+    df = jobs.failing_trips(spark, base)
+    got = df.selectExpr(*df.columns[:-1], "unix_micros(loaded_at)").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_rules_on_single_values(spark):
+    nan = float("nan")
+    rows = [(1, 5.0, "a"), (2, nan, "A"), (3, None, None), (4, 5.0, "b"), (5, -1.0, "a ")]
+    table = spark.createDataFrame(rows, "id int, `odd name` double, word string")
+    specs = [(1, "min", ">", 5.0, None), (2, "max", "<=", 5.0, None), (3, "max", "<", 5.0, None), (4, "min", ">=", None, None),
+             (5, "duplicate_count", "=", 0.0, None), (6, "not_null", None, None, None), (7, "relationships", None, None, None)]
+    specs = [(i, "t", str(i), m, "odd name", op, lo, acc, "gone", "x") for i, m, op, lo, acc in specs]
+    specs += [(8, "t", "8", "accepted_values", "word", None, None, ["a", None], None, None),
+              (9, "t", "9", "accepted_values", "word", None, None, None, None, None),
+              (10, "t", "10", "relationships", "word", None, None, None, "t", "word"),
+              (11, "t", "11", "not_null", "gone", None, None, None, None, None)]
+    specs = spark.createDataFrame(specs, "check_id long, table_name string, check_name string, metric string, column_name string, "
+                                  "op string, bound_lo double, accepted array<string>, ref_table string, ref_column string")
+    got = sorted((r.check_id, r.id) for r in failing_rows(specs, {"t": table}, "t", ["id"]).collect())
+    assert got == [(1, 1), (1, 4), (1, 5), (2, 2), (5, 1), (5, 4), (6, 3), (8, 2), (8, 4), (8, 5)]
+    assert failing_rows(specs.limit(0), {"t": table}, "t", ["id"]).collect() == []
+
+
+def test_check_history(spark, odd):
+    con = _con(odd)
+    got = {(r.check_date, r.check_id): r for r in jobs.check_result_history(spark, odd).collect()}
+    specs = con.sql("SELECT * FROM check_specs").to_arrow_table().to_pylist()
+    specs = [s for s in specs if s["metric"] in SIMPLE]
+    assert len(got) == 31 * len(specs)
+    for i in range(31):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        until = f"TIMESTAMPTZ '{day + dt.timedelta(days=1)} 00:00:00+00'"
+        for table, landed in (("trips", "loaded_at"), ("daily_trips", "refreshed_at")):
+            con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM read_parquet('{odd}/{table}.parquet') WHERE {landed} < {until}")
+        for s in specs:
+            v, lo, hi = _value(con, s["table_name"], s["metric"], s["column_name"]), s["bound_lo"], s["bound_hi"]
+            row = got[day, s["check_id"]]
+            assert _close(v, row.value) and row.outcome == _outcome(v, s["op"], lo, hi)
+            if v is None:
+                assert row.margin is None
+            else:
+                want = {"=": lambda: -abs(v - lo), "<=": lambda: lo - v, "between": lambda: min(v - lo, hi - v)}.get(s["op"], lambda: v - lo)()
+                assert _close(want, row.margin)
+                assert row.outcome != "pass" or row.margin >= 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_column_profile(spark, request, which):
+    base = request.getfixturevalue(which)
+    con, got = _con(base), jobs.column_profile(spark, base).collect()
+    assert len(got) == sum(len(_columns(con, t)) for t in ("trips", "daily_trips", "zones"))
+    for r in got:
+        c, kind = r.column_name, con.sql(f"SELECT typeof({r.column_name}) FROM {r.table_name} LIMIT 1").fetchall()[0][0]
+        rows, nulls, distinct = con.sql(f"SELECT count(*), count(*) - count({c}), count(DISTINCT {c}) FROM {r.table_name}").fetchall()[0]
+        assert (r.rows, r.nulls) == (rows, nulls) and abs(r.approx_distinct - distinct) <= 0.05 * distinct
+        number, time = kind in ("BIGINT", "INTEGER", "DOUBLE"), kind.startswith(("DATE", "TIMESTAMP"))
+        if number:
+            want = con.sql(f"SELECT min({c}), max({c}), avg({c}) FROM {r.table_name}").fetchall()[0]
+            assert all(map(_close, want, (r.min_value, r.max_value, r.mean_value)))
+        else:
+            assert r.min_value is r.max_value is r.mean_value is None
+        if not time:
+            assert r.earliest is r.latest is None
+
+
+def test_live_schema(spark, odd, tmp_path):
+    rows = [tuple(r) for r in jobs.live_schema_snapshot(spark, odd).collect()]
+    assert ("staging", "trips", "passenger_count", "int", "YES", 7) in [r[:6] for r in rows]
+    spark.createDataFrame([], "`Zone id` int, tags array<string>").write.parquet(str(tmp_path / "zones.parquet"))
+    alone = jobs.live_schema_snapshot(spark, str(tmp_path)).collect()  # the other tables do not exist
+    assert [tuple(r)[1:6] for r in alone] == [("zones", "Zone id", "int", "YES", 1), ("zones", "tags", "array<string>", "YES", 2)]
