@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 
-#: What a licence asks of its users, from least to most.
-TERMS = ("permissive", "weak copyleft", "copyleft", "restricted")
-#: First words of licence identifiers, by the place of their terms in TERMS.
-#: Others count as restricted.
+#: What a licence asks of its users, from least to most. Licences that aren't
+#: known here stand at -1: they never hide what another one asks.
+TERMS = ("permissive", "weak copyleft", "copyleft", "restricted", "unknown")
+#: First words of licence identifiers, by their terms.
 FAMILIES = {
-    "mit": 0, "apache": 0, "bsd": 0, "isc": 0, "zlib": 0, "unlicense": 0, "cc0": 0, "0bsd": 0,
-    "lgpl": 1, "mpl": 1, "epl": 1, "cddl": 1,
-    "gpl": 2, "agpl": 2,
+    word: place for place, words in enumerate((
+        "0bsd afl apache artistic beerware blueoak bsd bsl cc0 curl ecl hpnd isc mit ncsa ntp openssl postgresql psf public python "
+        "unicode unlicense upl vim w3c wtfpl x11 zlib zpl",
+        "cddl cpl epl ipl lgpl mpl ms odbl ofl",
+        "agpl cecill eupl gfdl gpl osl",
+        "busl elastic reserved sspl",
+    )) for word in words.split()
 }
 #: How tightly each operator binds.
 BINDING = {"or": 1, "and": 2, "with": 3}
@@ -65,14 +69,15 @@ def terms_of(licence: str) -> int:
         return 3
     if licence.startswith("cc-by"):
         return 1 if "-sa" in licence else 0
-    return FAMILIES.get(re.split(r"[-+]", licence)[0], 3)
+    return FAMILIES.get(re.split(r"[-+]", licence)[0], -1)
 
 
 def evaluate(expression: list[str]) -> tuple[int, list[str]]:
     """The terms that a postfix expression comes to, and its licences.
 
     ``and`` asks for both sides' terms, ``or`` leaves the choice of the
-    milder, and an exception (``with``) softens copyleft to its weak form.
+    milder known one, and an exception (``with``) softens copyleft to its weak
+    form.
     """
     stack: list[tuple[int, list[str]]] = []
     for token in expression:
@@ -83,5 +88,6 @@ def evaluate(expression: list[str]) -> tuple[int, list[str]]:
         if token == "with":
             stack.append((1 if a == 2 else a, left))
         else:
-            stack.append(((max if token == "and" else min)(a, b), left + right))
+            milder = min(a, b) if min(a, b) >= 0 else max(a, b)
+            stack.append((max(a, b) if token == "and" else milder, left + right))
     return stack[0]

@@ -82,7 +82,7 @@ def licence_scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
     also those of ``notices`` and of licences in identifier tags; malformed
     tags add none. ``score`` is 0 without a label and nears 1 with each
     further one. ``terms`` is the strictest of all notices and evaluated
-    expressions, or null. A null text counts as empty; repeated rows each
+    expressions, ``unknown`` where none of their licences is known, or null. A null text counts as empty; repeated rows each
     give their row, and other columns of ``docs`` are not read.
     """
 

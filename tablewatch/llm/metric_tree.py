@@ -30,6 +30,8 @@ ROUTES, PAGE, NODE = 16, 2048, 128
 BLOCK = 512
 #: Bounds are loosened by this share, far above rounding errors.
 SLACK = 1e-6
+#: Components are whole numbers that floating point holds exactly.
+LARGEST = 2.0**53
 
 
 def _digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,17 +42,17 @@ def _digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             x = vector.values.to_numpy(zero_copy_only=False).astype(float)
             if np.isfinite(x).all():
-                whole = np.clip(np.floor(256 * x), -(2**31), 2**31 - 1)
-                ids.append(key), rows.append(whole.astype("<i4").tobytes()), norms.append(float(whole @ whole))
+                whole = np.clip(np.floor(256 * x), -LARGEST, LARGEST)
+                ids.append(key), rows.append(whole.astype("<i8").tobytes()), norms.append(float(whole @ whole))
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rows, pa.binary()), pa.array(norms, pa.float64())],
                                          ["vec_id", "vector", "norm"])
 
 
 def _matrix(rows: list[bytes], width: int) -> np.ndarray:
     """One row for each vector, with zeros behind shorter ones."""
-    if all(len(r) == 4 * width for r in rows):
-        return np.frombuffer(b"".join(rows), "<i4").reshape(len(rows), width).astype(float)
-    return np.array([np.pad(np.frombuffer(r, "<i4"), (0, width - len(r) // 4)) for r in rows], float).reshape(-1, width)
+    if all(len(r) == 8 * width for r in rows):
+        return np.frombuffer(b"".join(rows), "<i8").reshape(len(rows), width).astype(float)
+    return np.array([np.pad(np.frombuffer(r, "<i8"), (0, width - len(r) // 8)) for r in rows], float).reshape(-1, width)
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,7 +94,7 @@ def _pages(top: _Top):
                 for at in range(0, len(own), PAGE):
                     rows = own[at : at + PAGE]
                     d = far[rows, route]
-                    out.append((int(route), d[0], d[-1], ids[rows].tobytes(), x[rows].astype("<i4").tobytes(), d.tobytes()))
+                    out.append((int(route), d[0], d[-1], ids[rows].tobytes(), x[rows].astype("<i8").tobytes(), d.tobytes()))
             yield pa.RecordBatch.from_pandas(pd.DataFrame(
                 out, columns=["route", "inner", "outer", "ids", "vectors", "far"]).astype({"route": "int32", "inner": float, "outer": float}), preserve_index=False)
 
@@ -114,7 +116,7 @@ def _blocks(top: _Top, inner: np.ndarray, outer: np.ndarray, k: int):
                 for r in range(len(inner)):
                     rows = np.flatnonzero(bound[:, r] <= reach)
                     if len(rows) and inner[r] <= outer[r]:
-                        out.append((r, ids[rows].tobytes(), q[rows].astype("<i4").tobytes(), far[rows, r].tobytes(), reach[rows].tobytes()))
+                        out.append((r, ids[rows].tobytes(), q[rows].astype("<i8").tobytes(), far[rows, r].tobytes(), reach[rows].tobytes()))
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(
                     out, columns=["route", "query_ids", "queries", "query_far", "reach"]).astype({"route": "int32"}), preserve_index=False)
 
@@ -154,9 +156,9 @@ def _search(top: _Top, k: int):
         for batch in batches:
             for r in batch.to_pylist():
                 found = search_page(
-                    np.frombuffer(r["ids"], np.int64), np.frombuffer(r["vectors"], "<i4").reshape(-1, top.width).astype(float),
+                    np.frombuffer(r["ids"], np.int64), np.frombuffer(r["vectors"], "<i8").reshape(-1, top.width).astype(float),
                     np.frombuffer(r["far"]), np.frombuffer(r["query_ids"], np.int64),
-                    np.frombuffer(r["queries"], "<i4").reshape(-1, top.width).astype(float),
+                    np.frombuffer(r["queries"], "<i8").reshape(-1, top.width).astype(float),
                     np.frombuffer(r["query_far"]), np.frombuffer(r["reach"]).copy(), top.longest, k)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
@@ -169,7 +171,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are its rows where
     ``is_query`` holds, and each is compared with every row of another id.
-    Components count as ``floor(256 * x)``. Vectors that are null or hold a
+    Components count as ``floor(256 * x)``, at most 2**53 in size. Vectors that are null or hold a
     null, an infinity or a NaN take no part; shorter vectors end in zeros.
     With fewer than ``k`` others, all are returned. Repeated rows are
     candidates once each, and a repeated query is answered once.
@@ -179,7 +181,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
         .mapInArrow(_digits, "vec_id long, vector binary, norm double"), "vectors")
     size = rows.agg(F.max("norm").alias("norm"), F.max(F.octet_length("vector")).alias("bytes")).first()
     routes = rows.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(ROUTES).toPandas().drop_duplicates("vec_id")
-    top = _Top(routes, size["norm"] or 0.0, (size["bytes"] or 0) // 4)
+    top = _Top(routes, size["norm"] or 0.0, (size["bytes"] or 0) // 8)
     pages = stored(rows.select("vec_id", "vector").mapInArrow(
         _pages(top), "route int, inner double, outer double, ids binary, vectors binary, far binary"), "pages")
     inner, outer = np.full(len(routes), np.inf), np.full(len(routes), -np.inf)

@@ -15,7 +15,7 @@ from tablewatch.llm import (
     exact_dedup, jobs, languages, licences, metric_tree, ngram_join, packing, pieces, quality, shard_tree,
     substring_dedup,
 )
-from tablewatch.llm.licence_terms import evaluate, postfix
+from tablewatch.llm.licence_terms import TERMS, evaluate, postfix
 from tablewatch.llm.packing_plan import packing_plan
 
 SCHEMA = "doc_id long, text string, root string, _first int, part string"
@@ -176,8 +176,23 @@ def test_packing_plan_is_near_the_bound():
         packing_plan({9: 1}, 8)
 
 
+def test_one_more_shard_moves_rows_only_into_itself():
+    keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
+    now = shard_tree.growing(keys, 1)
+    for n in range(1, 43):
+        share = np.bincount(now, minlength=n) * n / len(keys)
+        assert len(share) == n and abs(share - 1).max() < 0.3
+        more = shard_tree.growing(keys, n + 1)
+        assert set(more[more != now]) == {n}
+        now = more
+
+
 def test_shards(docs):
     rows = shard_tree.sharded(docs, 9).collect()
+    texts = sorted((r.doc_id, len((r.text or "").encode()) + 16, zlib.crc32((r.text or "").encode())) for r in docs.collect())
+    assert sorted((r.doc_id, r.size, r.text_crc32) for r in rows) == texts
+    later = shard_tree.sharded(docs, 10).collect()
+    assert {(r.doc_id, r.grown_shard) for r in rows} == {(r.doc_id, r.shard) for r in later}
     slots = collections.defaultdict(list)
     for r in rows:
         slots[r.shard].append(r.slot)
@@ -198,9 +213,9 @@ def test_heavier_subtree_only_gains(spark):
 def test_nearest_vectors(spark):
     dice = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in dice.normal(size=(300, 8)).round(1)]
-    rows = list(enumerate(vectors)) + [(300, None), (301, [1.0, None]), (302, [float("nan")]), (303, [0.5, 0.25])]
+    rows = list(enumerate(vectors)) + [(300, None), (301, [1.0, None]), (302, [float("nan")]), (303, [0.5, 0.25]), (304, [1e7, -1.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    whole = {i: np.pad(np.floor(256 * np.array(v)), (0, 8 - len(v))) for i, v in rows if i < 300 or i == 303}
+    whole = {i: np.pad(np.floor(256 * np.array(v)), (0, 8 - len(v))) for i, v in rows if i < 300 or i in (303, 304)}
     expected = []
     for q in range(0, 300, 50):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
@@ -251,7 +266,7 @@ def test_licences(spark):
     rows = [(1, "All rights reserved. CC-BY 4.0 all RIGHTS reserved"), (2, None), (3, "nothing"),
             (4, "# SPDX-License-Identifier: MIT OR (GPL-2.0-only AND Zlib)\nx"), (5, "rights reserved; sall rights reserved")]
     got = {r.doc_id: r for r in licences.licence_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert tuple(got[1])[1:7] == (10 - 1, 3, 0, 6, "cc-by,reserved", "cc-by,reserved") or got[1].n_base == 3
+    assert tuple(got[1])[1:7] == (10, 3, 0, 7, "cc-by,reserved", "cc-by,reserved")
     assert (got[2].n_words, got[2].n_base, got[2].first_word, got[2].labels, got[2].score) == (0, 0, None, "", 0.0)
     assert (got[4].labels, got[4].terms, got[4].n_base) == ("gpl-2.0-only,mit,zlib", "permissive", 0)
     assert got[5].n_base == 0
@@ -259,6 +274,29 @@ def test_licences(spark):
     assert postfix("mit or") is None and postfix("(mit") is None and postfix("mit )") is None
 
 
+def test_licence_columns_match_plain_counting(spark):
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    dice = random.Random(6)
+    parts = ["cc", "BY", "by", "cc-by", "general", "public", "License", "all rights", "reserved", "é", "\x00", "\n", ".", "x1"]
+    texts = ["".join(dice.choice(parts) + dice.choice([" ", " ", "-", "", "/"]) for _ in range(dice.randint(0, 30))) for _ in range(600)]
+    texts += ["all rights reserved " * 20_000, None]
+    want = []
+    for i, text in enumerate(texts):
+        words = re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(text))
+        places = [(k, label) for p, label in phrases.items() for k in range(len(words)) if words[k : k + len(p.split())] == p.split()]
+        starts = [k for k, _ in places]
+        want.append((i, len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places}))))
+    got = licences.licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(tuple(r)[:6] for r in got) == want
+
+
+def test_licence_terms():
+    for text, terms in {"public-domain": "permissive", "artistic-2.0": "permissive", "bsl-1.0": "permissive", "own-1.0": "unknown",
+                        "own-1.0 or gpl-2.0-only": "copyleft", "own-1.0 and mit": "permissive", "reserved": "restricted",
+                        "mit or sspl-1.0": "permissive", "lgpl-3.0 and gpl-3.0": "copyleft"}.items():
+        assert TERMS[evaluate(postfix(text))[0]] == terms, text
+
+
 def test_quality_follows_labels_and_sites(spark):
     dice = random.Random(4)
     good = lambda: " ".join("".join(dice.choices("abcdef", k=5)) for _ in range(40)) + "."
