@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tablewatch.llm.components import components
 from tablewatch.llm.rolling import mix
 from tablewatch.llm.shingles import shingle_set
+from tablewatch.llm.slots import slots_of
 from tablewatch.llm.tables import chosen, stored, text_id
 
 #: Share of the global order, as a power of two, that the first fragment has.
@@ -39,9 +40,6 @@ FIRST_BITS = 2
 COUNT_BITS = 2
 #: Documents that may meet at one n-gram and still be paired directly.
 CROWD = 32
-#: Slots of the table that tells which documents need a second look. It has
-#: this size for any input; once it fills up, more documents get one.
-SLOTS = 1 << 24
 
 
 def set_id(shingles: np.ndarray) -> int | None:
@@ -69,7 +67,7 @@ def _first(words: int):
 def _whole(words: int, needed):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(needed.value[batch.column(1).to_numpy()]))
+            batch = batch.filter(pa.array(needed.value.has(batch.column(1).to_numpy().view(np.uint64))))
             sets = [shingle_set(t.as_py(), words) for t in batch.column(0).cast(pa.binary())]
             sets = [s for s in sets if len(s)]
             yield pa.RecordBatch.from_arrays(
@@ -79,21 +77,6 @@ def _whole(words: int, needed):
     return whole
 
 
-def _slot(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS)).cast("int")
-
-
-def _slots(docs: DataFrame) -> np.ndarray:
-    """Whether any of the documents falls into each slot."""
-    words = (
-        docs.select(_slot(F.col("doc_id")).alias("slot"))
-        .groupBy(F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(1L << (slot % 32))").alias("bits")).toPandas()
-    )
-    table = np.zeros(SLOTS // 32, "<u4")
-    table[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.int64).astype("<u4")
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
-
-
 def _fragment(shingles: Column, number: int) -> Column:
     """The n-grams in one fragment of the global order."""
     return F.filter(shingles, lambda h: F.shiftrightunsigned(h, 64 - COUNT_BITS) == number)
@@ -217,9 +200,10 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
     open_ = classes.join(alone, "set_id", "left").where(
         F.coalesce("own", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
-    needed = docs.sparkSession.sparkContext.broadcast(_slots(open_.select("best.doc_id")))
+    named = F.xxhash64("doc_id").alias("name")
+    needed = docs.sparkSession.sparkContext.broadcast(slots_of(open_.select("best.doc_id").select(named), rows.count()))
     sets = stored(
-        rows.select("text", _slot(F.col("doc_id")).alias("slot"))
+        rows.select("text", named)
         .mapInArrow(_whole(words, needed), "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "open")
     roots = similar_sets(sets, percent)
     grouped = classes.join(roots, classes["set_id"] == roots["node"], "left").select(

@@ -81,10 +81,11 @@ def packed(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
     """Every piece of every document with its place: ``doc_id``, ``piece``,
-    ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
+    ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``;
+    ``with_ids`` adds its token ids as ``ids``.
 
     Other columns of ``docs`` are not read; an empty table gives no rows.
     """
-    return packed(stored(token_pieces(docs, tokenizer, capacity), "pieces"), capacity)
+    return packed(stored(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), "pieces"), capacity)

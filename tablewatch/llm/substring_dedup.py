@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.llm import rolling
+from tablewatch.llm.slots import slots_of
 from tablewatch.llm.suffix_sort import repeated
 from tablewatch.llm.tables import stored, unused
 
@@ -33,9 +34,6 @@ from tablewatch.llm.tables import stored, unused
 GRAM = 50
 #: Starts of a text that are looked at together.
 SPAN = 1 << 19
-#: Bits of the table of anchors that occur more than once. It has this size
-#: for any input; once it fills up, more units are looked at.
-SLOTS = 1 << 26
 #: Different units of an anchor that are still sorted in one task: some 5 MB.
 SORTED = 20_000
 #: Bytes whose suffixes are sorted together, unless one anchor has more.
@@ -68,27 +66,13 @@ def _anchors(length: int):
     return anchors
 
 
-def _in(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    slot = (anchor & np.uint64(SLOTS - 1)).astype(np.int64)
-    return (table[slot >> 5] >> (slot & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
-
-
-def _table(anchors: DataFrame) -> np.ndarray:
-    """A bit for the slot of each anchor."""
-    words = anchors.select(F.expr(f"anchor & {SLOTS - 1}L").alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toPandas()
-    out = np.zeros(SLOTS // 32, np.uint32)
-    out[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return out
-
-
 def _shared_units(length: int, table):
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, rows = [], []
             for i, t in enumerate(batch.column(2).cast(pa.binary())):
                 anchor, whole, first, count = units(t.as_py() or b"", length)
-                keep = _in(table.value, anchor)
+                keep = table.value.has(anchor)
                 found.append((anchor[keep], whole[keep], first[keep], count[keep]))
                 rows.append(np.full(keep.sum(), i))
             if found:
@@ -109,7 +93,7 @@ def _unit_texts(length: int, table):
             for t in batch.column(0).cast(pa.binary()):
                 text = t.as_py() or b""
                 anchor, whole, first, count = units(text, length)
-                for i in np.flatnonzero(_in(table.value, anchor)):
+                for i in np.flatnonzero(table.value.has(anchor)):
                     parts.append(text[first[i] : first[i] + count[i] + length - 1])
                     anchors.append(anchor[i]), wholes.append(whole[i])
             yield pa.RecordBatch.from_arrays(
@@ -163,32 +147,34 @@ def _strings(length: int):
 
 def repeated_starts(docs: DataFrame, length: int = 200) -> DataFrame:
     """Where strings of ``length`` bytes start that also start elsewhere:
-    ``doc_id``, ``text_id`` (a hash of the text), ``first`` and ``last``."""
+    ``doc_id``, ``text_id`` (a hash of the text), and lists of the ``first``
+    and the ``last`` start of each run. Every unit of a text has one row at
+    most, however many copies or runs it has."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
     context = docs.sparkSession.sparkContext
-    twice = rows.select("text").mapInArrow(_anchors(length), "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    twice = stored(rows.select("text").mapInArrow(_anchors(length), "anchor long").groupBy("anchor").agg(
+        F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     shared = stored(rows.mapInArrow(
-        _shared_units(length, context.broadcast(_table(twice))),
+        _shared_units(length, context.broadcast(slots_of(twice, twice.count()))),
         "doc_id long, text_id long, anchor long, unit long, first long, starts long"), "units")
     copies = stored(shared.groupBy("anchor", "unit").agg(F.count("*").alias("copies"), F.first("starts").alias("starts")), "copies")
     mixed = stored(copies.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"), "mixed")
     texts = stored(
-        rows.select("text").mapInArrow(_unit_texts(length, context.broadcast(_table(mixed))), "anchor long, unit long, part binary")
+        rows.select("text").mapInArrow(_unit_texts(length, context.broadcast(slots_of(mixed.select("anchor"), mixed.count()))), "anchor long, unit long, part binary")
         .dropDuplicates(["anchor", "unit"]).join(mixed, "anchor"), "texts")
-    sorted_ = (
-        texts.where(F.col("variants") <= SORTED).select("anchor", "unit", "part").repartition("anchor")
-        .sortWithinPartitions("anchor").mapInArrow(_sort(length), "unit long, ranges array<int>")
-        .select("unit", F.explode(F.expr("transform(sequence(0, size(ranges) div 2), i -> i)")).alias("i"), "ranges")
-        .where("2 * i < size(ranges)").select("unit", F.expr("ranges[2 * i]").alias("low"), F.expr("ranges[2 * i + 1] - 1").alias("high"))
-    )
+    sorted_ = texts.where(F.col("variants") <= SORTED).select("anchor", "unit", "part").repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(_sort(length), "unit long, ranges array<int>")
     strings = texts.where(F.col("variants") > SORTED).select("anchor", "unit", "part").mapInArrow(
         _strings(length), "unit long, at int, string long")
     often = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
-    counted = strings.join(often, "string", "left_semi").select("unit", F.col("at").alias("low"), F.col("at").alias("high"))
-    whole = copies.where("copies > 1").select("unit", F.lit(0).alias("low"), (F.col("starts") - 1).cast("int").alias("high"))
-    found = whole.unionByName(sorted_).unionByName(counted)
+    counted = strings.join(often, "string", "left_semi").groupBy("unit").agg(
+        F.flatten(F.collect_list(F.array("at", F.col("at") + 1))).alias("ranges"))
+    whole = F.when(F.col("copies") > 1, F.array(F.lit(0), F.col("starts").cast("int")))
+    found = copies.join(sorted_.unionByName(counted), "unit", "left").select(
+        "unit", F.coalesce(whole, "ranges").alias("ranges")).where("size(ranges) > 0")
+    ends = "transform(filter(ranges, (r, i) -> i % 2 = {}), r -> first + r - {})"
     return shared.join(found, "unit").select(
-        "doc_id", "text_id", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))
+        "doc_id", "text_id", F.expr(ends.format(0, 0)).alias("first"), F.expr(ends.format(1, 1)).alias("last"))
 
 
 def _covered(text: bytes, first: list[int] | None, last: list[int] | None, length: int) -> np.ndarray:
@@ -203,7 +189,7 @@ def _covered(text: bytes, first: list[int] | None, last: list[int] | None, lengt
 def _with_starts(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with two more columns: the first and the last start of each run."""
     starts = repeated_starts(docs, length).groupBy("doc_id", "text_id").agg(
-        F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
+        F.flatten(F.collect_list("first")).alias("_first"), F.flatten(F.collect_list("last")).alias("_last"))
     on = docs["doc_id"].cast("long").eqNullSafe(starts["doc_id"]) & (F.xxhash64(docs["text"]) == starts["text_id"])
     return docs.join(starts, on, "left").select(
         *[docs[c] for c in docs.columns], starts["_first"].alias(unused(docs, "_first")), starts["_last"].alias(unused(docs, "_last")))
