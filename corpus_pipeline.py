@@ -37,8 +37,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the rest into sequences of 2048 tokens: one row per piece."""
-    return packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json"), 2048)
+    """Packs the rest into sequences of 2048 tokens: one row per piece, with
+    its token ids and its place in a sequence."""
+    return packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json"), 2048, with_ids=True)
 
 
 STAGES = [
