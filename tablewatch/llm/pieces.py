@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -35,6 +34,52 @@ GAP = "\ud800"
 TOGETHER = 1 << 20
 
 
+class Matcher:
+    """Finds all ``words`` (text to number) in a text by walking a trie from
+    every position at once, one letter a step."""
+
+    def __init__(self, words: dict[str, int]):
+        children: dict[int, int] = {}
+        word = [-1]
+        for text, number in words.items():
+            node = 0
+            for letter in text:
+                node = children.setdefault(node << 21 | ord(letter), len(word))
+                if node == len(word):
+                    word.append(-1)
+            word[node] = number
+        self.word = np.array(word, np.int32)
+        keys = np.array(sorted(children), np.int64)
+        self.keys, self.nodes = keys, np.array([children[k] for k in keys.tolist()], np.int32)
+        plain = keys % (1 << 21) < 128
+        self.plain = np.zeros((len(word), 128), np.int32)  # plain letters need no search
+        self.plain[keys[plain] >> 21, keys[plain] % 128] = self.nodes[plain]
+
+    def _step(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        after = self.plain[node, letter & 127]
+        other = np.flatnonzero(letter > 127)
+        if len(other):
+            key = node[other].astype(np.int64) << 21 | letter[other]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            after[other] = np.where(self.keys[at] == key, self.nodes[at], 0)
+        return after
+
+    def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and word of every match, the longest words first."""
+        letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32)
+        start, node, found = np.arange(len(letters), dtype=np.int32), np.zeros(len(letters), np.int32), []
+        length = 0
+        while len(start):
+            node = self._step(node, letters[start + length])
+            length += 1
+            word = self.word[node]
+            hit = np.flatnonzero(word >= 0)
+            found.append((start[hit], start[hit] + length, word[hit]))
+            more = np.flatnonzero((node > 0) & (start + length < len(letters)))
+            start, node = start[more], node[more]
+        return tuple(map(np.concatenate, zip(*found[::-1], strict=True)))
+
+
 class PieceLattice:
     """Encoder and decoder for the model file at ``path``.
 
@@ -52,25 +97,21 @@ class PieceLattice:
             self.surface[i] = bytes([value])
         rank = np.arange(1, size + 1, dtype=float)
         self.weight = -sharpness * np.log(rank * np.log(size))
-        self.length = np.zeros(size, np.int32)
-        self.automaton, self.single = ahocorasick.Automaton(), set()
+        words, self.single = {}, set()
         for i in range(size):
             piece = model.id_to_piece(i)
             if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or BLANK in piece.lstrip(BLANK):
                 continue
             self.surface[i] = piece.replace(BLANK, " ").encode()
-            self.automaton.add_word(piece.replace(BLANK, " "), i)
-            self.length[i] = len(piece)
+            words[piece.replace(BLANK, " ")] = i
             if len(piece) == 1:
                 self.single.add(piece.replace(BLANK, " "))
-        self.automaton.make_automaton()
+        self.matcher = Matcher(words)
 
     def _edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and piece of every match; a character without a piece
         has a negative number that tells its code point."""
-        found = np.fromiter(self.automaton.iter(text), np.dtype("i4,i4"))
-        end, piece = found["f0"] + 1, found["f1"]
-        start = end - self.length[piece]
+        start, end, piece = self.matcher.find(text)
         if odd := set(text) - self.single - {GAP}:
             rest = re.finditer("[" + re.escape("".join(odd)) + "]", text)
             more = np.array([(m.start(), -1 - ord(m[0])) for m in rest], np.int32)
@@ -116,14 +157,19 @@ class PieceLattice:
             later = node[counts > k] + k
             share[later] += share[later - 1]
         # whole numbers, so that a draw means the same wherever its word stands
-        ladder = np.repeat(np.arange(len(node)), counts) << 32 | np.minimum(share * 2.0**32, 2**32 - 1).astype(np.int64)
+        share = np.minimum(share * 2.0**32, 2**32 - 1).astype(np.uint32)
         at, active, taken, owner = ends[which], np.arange(len(words)), [], []
         goal = firsts[which]
         while len(active):
             draws = mix(draws + np.uint64(0x9E3779B97F4A7C15))
             k = number[at]
-            drawn = k << 32 | (draws >> np.uint64(32)).astype(np.int64)
-            edge = np.minimum(np.searchsorted(ladder, drawn, side="right"), node[k] + counts[k] - 1)
+            drawn = (draws >> np.uint64(32)).astype(np.uint32)
+            edge = node[k]
+            last = edge + counts[k] - 1
+            on = np.flatnonzero((share[edge] <= drawn) & (edge < last))
+            while len(on):
+                edge[on] += 1
+                on = on[(share[edge[on]] <= drawn[on]) & (edge[on] < last[on])]
             taken.append(piece[edge])
             owner.append(active)
             at = start[edge]

@@ -170,8 +170,9 @@ def repeated_starts(docs: DataFrame, length: int = 200) -> DataFrame:
     counted = strings.join(often, "string", "left_semi").groupBy("unit").agg(
         F.flatten(F.collect_list(F.array("at", F.col("at") + 1))).alias("ranges"))
     whole = F.when(F.col("copies") > 1, F.array(F.lit(0), F.col("starts").cast("int")))
-    found = copies.join(sorted_.unionByName(counted), "unit", "left").select(
-        "unit", F.coalesce(whole, "ranges").alias("ranges")).where("size(ranges) > 0")
+    # a table of its own, so that a unit with very many copies is split in the join below
+    found = stored(copies.join(sorted_.unionByName(counted), "unit", "left").select(
+        "unit", F.coalesce(whole, "ranges").alias("ranges")).where("size(ranges) > 0"), "ranges")
     ends = "transform(filter(ranges, (r, i) -> i % 2 = {}), r -> first + r - {})"
     return shared.join(found, "unit").select(
         "doc_id", "text_id", F.expr(ends.format(0, 0)).alias("first"), F.expr(ends.format(1, 1)).alias("last"))
