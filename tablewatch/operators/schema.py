@@ -188,21 +188,22 @@ def schema_daily(today: DataFrame, history: DataFrame | None, as_of) -> DataFram
 
 
 def first_snapshot_date(snapshots: DataFrame) -> dt.date | None:
-    """The earliest snapshot date (one scalar aggregate)."""
-    return snapshots.agg(F.min("snapshot_date")).first()[0]
+    """The date of the earliest export, from snapshots or, without building
+    these, from the catalog itself."""
+    return snapshots.agg(utc_date(F.min("snapshot_at"))).first()[0]
 
 
-def schema_backfill(snapshots: DataFrame, last_day) -> DataFrame:
+def schema_backfill(snapshots: DataFrame, last_day, first_day: dt.date | None) -> DataFrame:
     """The whole schema history, each day against the day before.
 
     ``snapshots`` holds every table's snapshot per date (see
-    :func:`catalog_snapshots`). The first date of any snapshot is all
-    ``BASELINE``. Later columns are labelled against the same table's
+    :func:`catalog_snapshots`). ``first_day``, the first date of any snapshot,
+    is all ``BASELINE``. Later columns are labelled against the same table's
     snapshot of the previous calendar day, so a missed export makes every
     column look added the next day. Removals are emitted for every date
     after the first up to ``last_day``, with a NULL ``snapshot_at``.
     """
-    snaps = snapshots.withColumn("first_date", F.lit(first_snapshot_date(snapshots)))
+    snaps = snapshots.withColumn("first_date", F.lit(first_day))
     prev = snaps.select(
         *KEYS, *ATTRS,
         F.date_add("snapshot_date", 1).alias("snapshot_date"),
@@ -228,7 +229,7 @@ def schema_backfill(snapshots: DataFrame, last_day) -> DataFrame:
     return labelled.unionByName(removed)
 
 
-def schema_diff_vs_latest(snapshots: DataFrame) -> DataFrame:
+def schema_diff_vs_latest(snapshots: DataFrame, first_day: dt.date | None) -> DataFrame:
     """Schema history comparing each day with each column's latest state.
 
     For a table's snapshot on a date, the previous state of a column is
@@ -236,15 +237,15 @@ def schema_diff_vs_latest(snapshots: DataFrame) -> DataFrame:
     missed export days raise no false additions. A column's latest state
     is its row on that date, or absent if it had none (a removal row
     there, or nothing because it was already gone). Removals are emitted
-    only on dates the table has a snapshot. The first date of any snapshot
-    is all ``BASELINE``.
+    only on dates the table has a snapshot. ``first_day``, the first date of any
+    snapshot, is all ``BASELINE``.
     """
     table_days = snapshots.select("table_schema", "table_name", "snapshot_date").distinct()
     w = Window.partitionBy("table_schema", "table_name").orderBy("snapshot_date")
     pairs = table_days.withColumns(
         {
             "prev_date": F.lag("snapshot_date").over(w),
-            "first_date": F.lit(first_snapshot_date(snapshots)),
+            "first_date": F.lit(first_day),
         }
     )
     snaps = snapshots.join(pairs, ["table_schema", "table_name", "snapshot_date"])

@@ -198,7 +198,7 @@ def schema_backfill_store(spark: SparkSession, catalog: DataFrame, store: str, u
     """Rebuild the stored schema history up to ``until``, replacing it."""
     last = day_of(until)
     snaps = sc.catalog_snapshots(catalog, until=last)
-    rows = sc.schema_backfill(snaps, last).select(*sc.HISTORY_COLUMNS)
+    rows = sc.schema_backfill(snaps, last, sc.first_snapshot_date(catalog)).select(*sc.HISTORY_COLUMNS)
     rebalanced(rows, "snapshot_date").write.mode("overwrite").partitionBy(
         "snapshot_date"
     ).parquet(table_in(store, "schema_snapshots"))

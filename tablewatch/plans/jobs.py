@@ -264,8 +264,9 @@ def schema_removed_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _schema_history(spark: SparkSession, base: str, as_of) -> DataFrame:
-    snaps = sc.catalog_snapshots(_t(spark, base, "column_catalog"), until=day_of(as_of))
-    return sc.schema_backfill(snaps, day_of(as_of)).select(*sc.HISTORY_COLUMNS)
+    catalog = _t(spark, base, "column_catalog")
+    snaps = sc.catalog_snapshots(catalog, until=day_of(as_of))
+    return sc.schema_backfill(snaps, day_of(as_of), sc.first_snapshot_date(catalog)).select(*sc.HISTORY_COLUMNS)
 
 
 def schema_snapshot_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -284,8 +285,9 @@ def schema_alert_history(spark: SparkSession, base: str) -> DataFrame:
 def schema_diff_vs_latest(spark: SparkSession, base: str) -> DataFrame:
     """Schema history against each column's latest earlier state."""
     as_of = session_as_of(spark)
-    snaps = sc.catalog_snapshots(_t(spark, base, "column_catalog"), until=day_of(as_of))
-    return sc.schema_diff_vs_latest(snaps).select(*sc.HISTORY_COLUMNS)
+    catalog = _t(spark, base, "column_catalog")
+    snaps = sc.catalog_snapshots(catalog, until=day_of(as_of))
+    return sc.schema_diff_vs_latest(snaps, sc.first_snapshot_date(catalog)).select(*sc.HISTORY_COLUMNS)
 
 
 def report_schema_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -84,10 +84,11 @@ def start_store(spark: SparkSession, tables: Mapping[str, DataFrame], store: str
     counts = vo.observed_daily_counts(seen["table_counts"], before, until=last).select(
         "table_name", "checked_date", F.col("observed_at").alias("checked_at"), "row_count")
     documents = seen["run_artifacts"]
+    catalog = seen["column_catalog"]
+    columns = sc.schema_backfill(sc.catalog_snapshots(catalog, until=last), last, sc.first_snapshot_date(catalog))
     updates = {
         "dq_rowcount_drift": Update(vo.drift_backfill(counts), "checked_date"),
-        "schema_snapshots": Update(
-            sc.schema_backfill(sc.catalog_snapshots(seen["column_catalog"], until=last), last).select(*sc.HISTORY_COLUMNS), "snapshot_date"),
+        "schema_snapshots": Update(columns.select(*sc.HISTORY_COLUMNS), "snapshot_date"),
         "quarantine": Update(ar.run_artifacts_quarantine(documents).withColumn("checked_date", date_lit(last)), "checked_date"),
     } | results_update(open_release(spark, store), documents, project)
     return publish(spark, store, "start", updates, before)
