@@ -2,14 +2,16 @@
 
 Inner products become distances by one extra coordinate that gives every
 stored vector the same length: the nearest vector is then the one with the
-largest product. Stored vectors hang below the nearest of a few routing
-vectors, in pages; each page keeps its vectors' distances to that parent. A
-query visits the nodes of a page best first and skips, by the triangle
-inequality, those whose stored distances show that they hold nothing better
-than what it has.
-
-The tree's top has a fixed size. Queries travel in blocks and meet a page only
-where its covering radius can reach them.
+largest product. The tree has three levels. Routing vectors at the top, more of
+them in larger tables, deal the vectors out. Below each hang pages, each
+with a stored vector as its centre and a covering radius; their number grows
+with the table. A page keeps its vectors' distances to the centre, and its
+centre's distance to the routing vector above.
+
+Each query first searches the page nearest to it. What it finds there
+bounds the rest: by the triangle inequality, stored distances then show which
+pages, and which vectors in them, can hold nothing better. Queries travel in
+blocks and meet vectors only under the keys of the pages that they must visit.
 """
 
 from __future__ import annotations
@@ -19,15 +21,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.llm.tables import stored
 
-#: Routing vectors at the top of the tree, vectors in a page and in a node.
-ROUTES, PAGE, NODE = 16, 2048, 128
+#: Fewest and most routing vectors at the top of the tree.
+ROUTES = (16, 1024)
+#: Vectors whose pages are made together, vectors in a page and in a part of it.
+BRANCH, PAGE, PART = 32_768, 512, 128
 #: Queries that travel together.
-BLOCK = 512
+BLOCK = 1024
+#: Copies of the list of pages, so that many tasks share a crowded route.
+LANES = 8
 #: Bounds are loosened by this share, far above rounding errors.
 SLACK = 1e-6
 #: Components are whole numbers that floating point holds exactly.
@@ -55,6 +62,18 @@ def _matrix(rows: list[bytes], width: int) -> np.ndarray:
     return np.array([np.pad(np.frombuffer(r, "<i8"), (0, width - len(r) // 8)) for r in rows], float).reshape(-1, width)
 
 
+def _packed(x: np.ndarray) -> bytes:
+    """The whole numbers of ``x`` in as few bytes each as they all fit in."""
+    most = np.abs(x).max(initial=0)
+    return x.astype("<i2" if most < 2**15 else "<i4" if most < 2**31 else "<i8").tobytes()
+
+
+def _unpacked(data: bytes, rows: int, width: int) -> np.ndarray:
+    if not data:
+        return np.zeros((rows, width))
+    return np.frombuffer(data, f"<i{len(data) // (rows * width)}").reshape(rows, width).astype(float)
+
+
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Inner products as whole numbers: in floating point where that is exact."""
     if a.size and b.size and np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2**53:
@@ -62,81 +81,151 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) @ b.astype(np.int64).T
 
 
-class _Top:
-    """The routing vectors and the extra coordinate that evens out lengths."""
+class Space:
+    """Distances where one more coordinate evens out the stored vectors' lengths."""
 
-    def __init__(self, routes: pd.DataFrame, longest: float, width: int):
+    def __init__(self, longest: float, width: int):
         self.longest, self.width = longest, width
-        self.ids = routes["vec_id"].to_numpy()
-        self.vectors = _matrix([bytes(v) for v in routes["vector"]], width)
-        self.extra = self.lift(self.vectors)
 
-    def lift(self, x: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(0, self.longest - (x * x).sum(axis=1)))
+    def between(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """From each stored vector of ``x`` to each of ``y``."""
+        a, b = (np.sqrt(np.maximum(0, self.longest - (v * v).sum(axis=1))) for v in (x, y))
+        return np.sqrt(np.maximum(0, 2 * self.longest - 2 * (x @ y.T + a[:, None] * b)))
 
-    def distances(self, x: np.ndarray, extra: np.ndarray) -> np.ndarray:
-        """From each row of ``x`` to each routing vector."""
-        own = (x * x).sum(axis=1) + extra**2
-        square = own[:, None] + self.longest - 2 * (x @ self.vectors.T + extra[:, None] * self.extra)
-        return np.sqrt(np.maximum(0, square))
+    def asked(self, q: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """From each query of ``q`` to each stored vector of ``y``; queries
+        have nothing in the extra coordinate."""
+        return np.sqrt(np.maximum(0, (q * q).sum(axis=1)[:, None] + self.longest - 2 * (q @ y.T)))
 
+    def least(self, far: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
+        """How near a vector can be that lies between ``inner`` and ``outer``
+        from a point which is ``far`` away."""
+        return np.maximum(far - outer, inner - far) * (1 - SLACK) - SLACK * np.sqrt(self.longest)
 
-def _pages(top: _Top):
-    def page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _routed(space: Space, routes: np.ndarray):
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch.column(1).to_pylist()
-            x = _matrix(vectors, top.width)
-            far = top.distances(x, top.lift(x))
-            nearest, ids, out = far.argmin(axis=1), batch.column(0).to_numpy(), []
-            for route in np.unique(nearest):
-                own = np.flatnonzero(nearest == route)
-                own = own[np.argsort(far[own, route], kind="stable")]
+            far = space.between(_matrix(batch.column(1).to_pylist(), space.width), routes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(far.argmin(axis=1), pa.int32()), pa.array(far.min(axis=1)), *batch.columns], ["route", "far", "vec_id", "vector"])
+
+    return route
+
+
+def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that follow each other below one routing vector, at most ``BRANCH``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        route = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(route)) + 1).tolist(), len(route)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and end > start and (held[0].column(0)[0].as_py() != route[start] or sum(map(len, held)) + end - start > BRANCH):
+                yield pa.Table.from_batches(held)
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+PAGES = ("route int, branch long, page long, centre binary, parent_far double, inner double, outer double, "
+         "nearest double, farthest double, ids binary, vectors binary, far binary")
+
+
+def _paged(space: Space):
+    names = [c.split()[0] for c in PAGES.split(", ")]
+
+    def page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for rows in _branches(batches):
+            above, ids, vectors = rows["far"].to_numpy(), rows["vec_id"].to_numpy(), rows["vector"].to_pylist()
+            x, branch, out = _matrix(vectors, space.width), number, []
+            centres = np.random.default_rng(len(x)).choice(len(x), -(-len(x) // PAGE), replace=False)
+            far = space.between(x, x[centres])
+            home = far.argmin(axis=1)
+            for c, centre in enumerate(centres):
+                own = np.flatnonzero(home == c)
+                own = own[np.argsort(far[own, c], kind="stable")]
                 for at in range(0, len(own), PAGE):
-                    rows = own[at : at + PAGE]
-                    d = far[rows, route]
-                    out.append((int(route), d[0], d[-1], ids[rows].tobytes(), x[rows].astype("<i8").tobytes(), d.tobytes()))
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(
-                out, columns=["route", "inner", "outer", "ids", "vectors", "far"]).astype({"route": "int32", "inner": float, "outer": float}), preserve_index=False)
+                    part = own[at : at + PAGE]
+                    d = far[part, c]
+                    out.append((rows["route"][0].as_py(), branch, number, vectors[centre], above[centre], d[0], d[-1],
+                                above[part].min(), above[part].max(), ids[part].tobytes(), _packed(x[part]), d.tobytes()))
+                    number += 1
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=names).astype({"route": "int32"}), preserve_index=False)
 
     return page
 
 
-def _blocks(top: _Top, inner: np.ndarray, outer: np.ndarray, k: int):
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chosen(space: Space, far: np.ndarray, inner: np.ndarray, outer: np.ndarray, reach: np.ndarray, first: bool) -> np.ndarray:
+    """Which queries (rows) visit which balls (columns): at ``first`` the one
+    with the nearest centre, later all that can hold something within ``reach``."""
+    return far == far.min(axis=1, keepdims=True) if first else space.least(far, inner, outer) <= reach[:, None]
+
+
+def _blocks(space: Space, routes: np.ndarray, inner: np.ndarray, outer: np.ndarray, first: bool):
+    """Queries in blocks, once for each routing vector that they must look below."""
+    used = np.flatnonzero(inner <= outer)
+
+    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), BLOCK):
                 batch = whole.slice(at, BLOCK)
-                ids, q = batch.column(0).to_numpy(), _matrix(batch.column(1).to_pylist(), top.width)
-                far = top.distances(q, np.zeros(len(q)))
-                # routing vectors are stored ones: the k-th nearest bounds the answer
-                known = np.where(ids[:, None] == top.ids, np.inf, far)
-                reach = np.partition(known, k - 1, axis=1)[:, k - 1] if known.shape[1] >= k else np.full(len(q), np.inf)
-                bound = np.maximum(far - outer, inner - far) * (1 - SLACK) - SLACK * np.sqrt(top.longest)
-                out = []
-                for r in range(len(inner)):
-                    rows = np.flatnonzero(bound[:, r] <= reach)
-                    if len(rows) and inner[r] <= outer[r]:
-                        out.append((r, ids[rows].tobytes(), q[rows].astype("<i8").tobytes(), far[rows, r].tobytes(), reach[rows].tobytes()))
+                ids, q, reach = batch.column(0).to_numpy(), _matrix(batch.column(1).to_pylist(), space.width), batch.column(2).to_numpy()
+                far, lane = space.asked(q, routes[used]), (TaskContext.get().partitionId() + at // BLOCK) % LANES
+                visits, out = _chosen(space, far, inner[used], outer[used], reach, first), []
+                for r in np.flatnonzero(visits.any(axis=0)):
+                    rows = np.flatnonzero(visits[:, r])
+                    out.append((used[r], lane, ids[rows].tobytes(), _packed(q[rows]), far[rows, r].tobytes(), reach[rows].tobytes()))
+                if out:
+                    yield pa.RecordBatch.from_pandas(pd.DataFrame(
+                        out, columns=["route", "lane", "query_ids", "queries", "query_far", "reach"]).astype({"route": "int32", "lane": "int32"}), preserve_index=False)
+
+    return block
+
+
+def _visits(space: Space, first: bool):
+    """The pages of a branch that each block of queries must search."""
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for r in batch.to_pylist():
+                ids, above, reach = np.frombuffer(r["query_ids"], np.int64), np.frombuffer(r["query_far"]), np.frombuffer(r["reach"])
+                q = _unpacked(r["queries"], len(ids), space.width)
+                nearest, farthest = (np.array([p[k] for p in r["pages"]]) for k in ("nearest", "farthest"))
+                # distances to the shared parent spare those to most centres
+                near = (space.least(above[:, None], nearest, farthest) <= reach[:, None]).any(axis=0)
+                pages = [p for p, n in zip(r["pages"], near) if n]
+                if not pages:
+                    continue
+                far = space.asked(q, _matrix([p["centre"] for p in pages], space.width))
+                inner, outer = (np.array([p[k] for p in pages]) for k in ("inner", "outer"))
+                chosen = _chosen(space, far, inner, outer, reach, first)
+                for c in np.flatnonzero(chosen.any(axis=0)):
+                    rows = np.flatnonzero(chosen[:, c])
+                    out.append((pages[c]["page"], ids[rows].tobytes(), _packed(q[rows]), far[rows, c].tobytes(), reach[rows].tobytes()))
+            if out:
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(
-                    out, columns=["route", "query_ids", "queries", "query_far", "reach"]).astype({"route": "int32"}), preserve_index=False)
+                    out, columns=["page", "query_ids", "queries", "query_far", "reach"]).astype({"page": "int64"}), preserve_index=False)
 
-    return route
+    return visit
 
 
-def search_page(ids, vectors, far, query_ids, queries, query_far, reach, longest: float, k: int):
+def search_page(space: Space, ids, vectors, far, query_ids, queries, query_far, reach, k: int):
     """The ``k`` best vectors of one page for each query that has any within
-    ``reach``: rows of query, vector and score."""
-    own = (queries * queries).sum(axis=1) + longest
-    starts = np.arange(0, len(ids), NODE)
-    inner, outer = far[starts], far[np.minimum(starts + NODE, len(ids)) - 1]
-    bound = np.maximum(query_far[:, None] - outer, inner - query_far[:, None]) * (1 - SLACK) - SLACK * np.sqrt(longest)
+    ``reach``: rows of query, vector and score. Lowers ``reach`` to the
+    distance of each query's ``k``-th best."""
+    own = (queries * queries).sum(axis=1) + space.longest
+    starts = np.arange(0, len(ids), PART)
+    bound = space.least(query_far[:, None], far[starts], far[np.minimum(starts + PART, len(ids)) - 1])
     best = np.full((len(queries), k), np.iinfo(np.int64).min)
     who = np.full((len(queries), k), np.iinfo(np.int64).max)
     for node in np.argsort(bound.min(axis=0), kind="stable"):
         rows = np.flatnonzero(bound[:, node] <= reach)
         if not len(rows):
             continue
-        part = slice(starts[node], starts[node] + NODE)
+        part = slice(starts[node], starts[node] + PART)
         score = _products(queries[rows], vectors[part])
         score[query_ids[rows][:, None] == ids[part]] = np.iinfo(np.int64).min
         names = np.concatenate([who[rows], np.broadcast_to(ids[part], score.shape)], axis=1)
@@ -151,16 +240,21 @@ def search_page(ids, vectors, far, query_ids, queries, query_far, reach, longest
     return query_ids[row], who[row, place], best[row, place]
 
 
-def _search(top: _Top, k: int):
+def _search(space: Space, k: int, bounds: bool):
+    """The best vectors of each page, or with ``bounds`` only how far the
+    queries still have to look."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
+                ids, asked = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["query_ids"], np.int64)
+                reach = np.frombuffer(r["reach"]).copy()
                 found = search_page(
-                    np.frombuffer(r["ids"], np.int64), np.frombuffer(r["vectors"], "<i8").reshape(-1, top.width).astype(float),
-                    np.frombuffer(r["far"]), np.frombuffer(r["query_ids"], np.int64),
-                    np.frombuffer(r["queries"], "<i8").reshape(-1, top.width).astype(float),
-                    np.frombuffer(r["query_far"]), np.frombuffer(r["reach"]).copy(), top.longest, k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+                    space, ids, _unpacked(r["vectors"], len(ids), space.width), np.frombuffer(r["far"]), asked,
+                    _unpacked(r["queries"], len(asked), space.width), np.frombuffer(r["query_far"]), reach, k)
+                if bounds:
+                    yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(reach)], ["vec_id", "reach"])
+                else:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -179,20 +273,36 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     rows = stored(
         vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
         .mapInArrow(_digits, "vec_id long, vector binary, norm double"), "vectors")
-    size = rows.agg(F.max("norm").alias("norm"), F.max(F.octet_length("vector")).alias("bytes")).first()
-    routes = rows.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(ROUTES).toPandas().drop_duplicates("vec_id")
-    top = _Top(routes, size["norm"] or 0.0, (size["bytes"] or 0) // 8)
-    pages = stored(rows.select("vec_id", "vector").mapInArrow(
-        _pages(top), "route int, inner double, outer double, ids binary, vectors binary, far binary"), "pages")
+    size = rows.agg(F.count("*").alias("rows"), F.max("norm").alias("norm"), F.max(F.octet_length("vector")).alias("bytes")).first()
+    space = Space(size["norm"] or 0.0, (size["bytes"] or 0) // 8)
+    top = rows.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(int(np.clip(size["rows"] // BRANCH, *ROUTES)))
+    routes = _matrix([bytes(r["vector"]) for r in top.select("vector").collect()] or [bytes(8 * space.width)], space.width)
+    # of equal vectors only the smallest ids can be among the best, one more than k as a query skips its own
+    among_equal = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    candidates = rows.select("vec_id", "vector", among_equal.alias("_place")).where(F.col("_place") <= k + 1).select("vec_id", "vector")
+    order = ["route", "far", "vec_id"]
+    pages = stored(
+        candidates.mapInArrow(_routed(space, routes), "route int, far double, vec_id long, vector binary")
+        .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_paged(space), PAGES), "pages")
     inner, outer = np.full(len(routes), np.inf), np.full(len(routes), -np.inf)
-    for r in pages.groupBy("route").agg(F.min("inner").alias("inner"), F.max("outer").alias("outer")).collect():
+    for r in pages.groupBy("route").agg(F.min("nearest").alias("inner"), F.max("farthest").alias("outer")).collect():
         inner[r["route"]], outer[r["route"]] = r["inner"], r["outer"]
+    branches = pages.groupBy("route", "branch").agg(
+        F.collect_list(F.struct("page", "centre", "inner", "outer", "nearest", "farthest")).alias("pages")
+    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+
+    def searched(queries: DataFrame, first: bool, columns: str) -> DataFrame:
+        blocks = queries.select("vec_id", "vector", "reach").mapInArrow(
+            _blocks(space, routes, inner, outer, first), "route int, lane int, query_ids binary, queries binary, query_far binary, reach binary")
+        visits = branches.join(blocks, ["route", "lane"]).select("pages", "query_ids", "queries", "query_far", "reach").mapInArrow(
+            _visits(space, first), "page long, query_ids binary, queries binary, query_far binary, reach binary")
+        return pages.select("page", "ids", "vectors", "far").join(visits, "page").drop("page").mapInArrow(_search(space, k, first), columns)
+
     asked = rows.join(vectors.where(is_query).select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
-    blocks = asked.dropDuplicates(["vec_id"]).select("vec_id", "vector").mapInArrow(
-        _blocks(top, inner, outer, k), "route int, query_ids binary, queries binary, query_far binary, reach binary")
-    found = pages.join(blocks, "route").select(
-        "ids", "vectors", "far", "query_ids", "queries", "query_far", "reach"
-    ).mapInArrow(_search(top, k), "query_id long, vec_id long, score long")
+    asked = stored(asked.dropDuplicates(["vec_id"]).select("vec_id", "vector"), "queries")
+    known = searched(asked.withColumn("reach", F.lit(float("inf"))), True, "vec_id long, reach double")
+    reach = stored(known.groupBy("vec_id").agg(F.min("reach").alias("reach")), "reach")
+    found = searched(asked.join(reach, "vec_id"), False, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

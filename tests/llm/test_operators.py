@@ -210,7 +210,9 @@ def test_heavier_subtree_only_gains(spark):
     assert len(share) == 16 and max(share.values()) < 1.5 * min(share.values())
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("page", [8, 512])
+def test_nearest_vectors(spark, page, monkeypatch):
+    monkeypatch.setattr(metric_tree, "PAGE", page)
     dice = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in dice.normal(size=(300, 8)).round(1)]
     rows = list(enumerate(vectors)) + [(300, None), (301, [1.0, None]), (302, [float("nan")]), (303, [0.5, 0.25]), (304, [1e7, -1.0])]
@@ -225,6 +227,17 @@ def test_nearest_vectors(spark):
     assert metric_tree.nearest_vectors(df.limit(0), F.col("vec_id") % 50 == 0, 5).count() == 0
 
 
+def test_nearest_of_many_equal_vectors(spark):
+    # made-up vectors: most are equal, so that nearly all scores tie; one row is there twice
+    rows = [(i, [1.0, 1.0] if i % 10 else [0.5, i / 1000], "a") for i in range(400)] + [(0, [0.5, 0.0], "b")]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, route string")
+    got = metric_tree.nearest_vectors(df, F.col("vec_id").isin(0, 3, 399), 4)
+    assert _rows(got, "query_id", "vec_id") == sorted(
+        [(0, i) for i in (1, 2, 3, 4)] + [(3, i) for i in (1, 2, 4, 5)] + [(399, i) for i in (1, 2, 3, 4)])
+    few = metric_tree.nearest_vectors(df.where("vec_id in (3, 10)"), F.col("vec_id") == 3, 4)
+    assert _rows(few, "query_id", "rank", "vec_id") == [(3, 1, 10)]
+
+
 def test_segmentations_decode_and_repeat(docs):
     path = jobs.tokenizer_file("piece_bpe_32k.model")
     once, again = (_rows(pieces.sampled_pieces(d, path), "doc_id", "ids", "lossless") for d in (docs, docs.repartition(1)))
