@@ -42,7 +42,8 @@ def _looked_up(rows: DataFrame, column: str, values: DataFrame, mark: str) -> Da
     return rows.join(side, rows[f"`{column}`"] == side["_value"], "left").drop("_value")
 
 
-def failing_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str, keep: Sequence[str]) -> DataFrame:
+def failing_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str, keep: Sequence[str],
+                 rows: DataFrame | None = None) -> DataFrame:
     """``check_id``, ``check_name`` and the columns ``keep`` of each row of
     ``table`` that breaks a rule of ``specs``, once for each such rule.
 
@@ -52,8 +53,10 @@ def failing_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str,
     ``accepted_values`` by a value outside the list; ``relationships`` by one
     that no parent has. Nulls break only the first kind. Other metrics have
     no single rows to blame, and rules that name something missing are left out.
+    ``rows``, if given, are judged in place of the whole table; parents are
+    still looked up in ``tables``.
     """
-    df = tables[table]
+    df = tables[table] if rows is None else rows
     types = dict(df.dtypes)
     rules = [r for r in specs.where(F.col("table_name") == table).collect() if r.column_name in types]
     used = sorted({r.column_name for r in rules})

@@ -26,26 +26,34 @@ from tablewatch.config import DEFAULTS, date_lit, day_of, session_as_of, ts_lit
 from tablewatch.functions.timecols import utc_date
 from tablewatch.operators import alerts as al
 from tablewatch.operators import assertions as at
+from tablewatch.operators import backtest as bt
 from tablewatch.operators import check_history as ch
 from tablewatch.operators import checks as ck
+from tablewatch.operators import distributions as ds
 from tablewatch.operators import failing_rows as fa
 from tablewatch.operators import freshness as fr
 from tablewatch.operators import incidents as ic
+from tablewatch.operators import load_audit as la
 from tablewatch.operators import probes as pr
 from tablewatch.operators import profiles as pf
 from tablewatch.operators import reconciliation as rc
+from tablewatch.operators import repair as rp
 from tablewatch.operators import results as rs
 from tablewatch.operators import schema as sc
+from tablewatch.operators import suggestions as sg
 from tablewatch.operators import volume as vo
 from tablewatch.plans import daily as dl
 from tablewatch.plans import lasting as ls
 from tablewatch.sources import artifacts as ar
+from tablewatch.sources import releases as rl
 from tablewatch.sources.store import new_store, read_stored, table_in, write_replace, write_replace_date
 from tablewatch.sources.tables import existing, read_table, table_path
 
 MONITORED_FRESHNESS = (("trips", "pickup_ts"), ("daily_trips", "trip_date"))
 CHECKED_TABLES = ("trips", "daily_trips", "zones")
 HISTORY_DAYS = 30
+TRIP_CODES = ("vendor_code", "payment_type", "store_flag", "pickup_zone", "dropoff_zone", "passenger_count")
+TRIP_AMOUNTS = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
 
 
 # Ways to pay that the trips feed may name.
@@ -163,11 +171,20 @@ def rowcount_drift_catch_up(spark: SparkSession, base: str) -> DataFrame:
     return dl.rowcount_drift_catch_up(spark, _t(spark, base, "table_counts"), store, as_of)
 
 
-def _backfill_rows(spark: SparkSession, base: str, as_of) -> DataFrame:
-    daily = vo.observed_daily_counts(_t(spark, base, "table_counts"), as_of).select(
+def _daily_counts(spark: SparkSession, base: str, as_of) -> DataFrame:
+    return vo.observed_daily_counts(_t(spark, base, "table_counts"), as_of).select(
         "table_name", "checked_date", F.col("observed_at").alias("checked_at"), "row_count"
     )
-    return vo.drift_backfill(daily)
+
+
+def _backfill_rows(spark: SparkSession, base: str, as_of) -> DataFrame:
+    return vo.drift_backfill(_daily_counts(spark, base, as_of))
+
+
+def drift_settings_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What the volume monitor would have raised with other windows and
+    thresholds."""
+    return bt.drift_settings(_daily_counts(spark, base, session_as_of(spark)), (3, 7, 14, 28), (5, 10, 20, 30, 50))
 
 
 def report_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -488,6 +505,45 @@ def failing_trips(spark: SparkSession, base: str) -> DataFrame:
     return fa.failing_rows(_t(spark, base, "check_specs"), _checked(spark, base), "trips", ["trip_id", "batch_id", "loaded_at"])
 
 
+def load_batch_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What each load batch of trips brought, and which one it repeats."""
+    return la.load_audit(_t(spark, base, "trips"))
+
+
+def value_distribution_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Each load day's trip values against those of the seven days before."""
+    counts = ds.value_counts(_t(spark, base, "trips"), utc_date("loaded_at"), TRIP_CODES, TRIP_AMOUNTS)
+    path = table_in(new_store(spark, "values"), "trip_value_counts")
+    write_replace(counts, path)
+    return ds.distribution_drift(spark.read.schema(counts.schema).parquet(path))
+
+
+def trips_repair(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Trips with one row each and no broken rule.
+
+    The clean table ``trips`` and ``trips_quarantine``, which holds the other
+    trips with the rules that they break, become visible in ``store`` together.
+    """
+    tables, store = _checked(spark, base), store or new_store(spark, "repair")
+    trips = tables["trips"]
+    path = table_in(new_store(spark, "versions"), "latest_trips")
+    write_replace(rp.latest_rows(trips, "trip_id", ["loaded_at", "batch_id"]), path)
+    latest = spark.read.schema(trips.schema).parquet(path)
+    bad = rp.quarantined(latest, _t(spark, base, "check_specs"), tables, "trips", "trip_id")
+    clean = latest.join(bad.select("trip_id"), "trip_id", "left_anti").select(*trips.columns)
+    number = rl.open_release(spark, store).number + 1
+    rl.publish(spark, store, f"repair {number}", {"trips": rl.Update(clean), "trips_quarantine": rl.Update(bad)})
+    return rl.open_release(spark, store).read("trips", trips.schema)
+
+
+def test_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Data tests to declare for the monitored tables, by what holds today."""
+    counts = sg.column_value_counts(_checked(spark, base))
+    path = table_in(new_store(spark, "values"), "column_value_counts")
+    write_replace(counts, path)
+    return sg.suggested_tests(spark.read.schema(counts.schema).parquet(path), _t(spark, base, "check_specs"))
+
+
 def check_result_history(spark: SparkSession, base: str) -> DataFrame:
     """Value, outcome and margin of each metric check at each day's end,
     stored by date."""

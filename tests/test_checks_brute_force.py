@@ -5,9 +5,12 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewatch.operators.failing_rows import failing_rows
 from tablewatch.plans import jobs
+from tablewatch.sources.releases import open_release
 
 from oracle import TABLES
 
@@ -189,6 +192,59 @@ def test_failing_trips(spark, request, which):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trips_repair(spark, request, which, tmp_path):
+    base = request.getfixturevalue(which)
+    con = _con(base)
+    columns = _columns(con, "trips")
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["loaded_at", "batch_id", *columns])
+    con.execute(f"CREATE TABLE kept AS SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY {order}) = 1")
+    con.execute("CREATE OR REPLACE VIEW trips AS SELECT * FROM kept")
+    specs = con.sql("SELECT * FROM check_specs WHERE table_name = 'trips'").to_arrow_table().to_pylist()
+    rules = {s["check_id"]: r for s in specs if (r := _rule(s, columns))}
+    broken = {i: {r[0] for r in con.sql(f"SELECT trip_id FROM trips WHERE {rule}").fetchall()} for i, rule in rules.items()}
+    bad = set().union(*broken.values())
+    want = {r[0]: repr(r) for r in con.sql("SELECT * REPLACE (epoch_us(pickup_ts) AS pickup_ts, epoch_us(dropoff_ts) AS dropoff_ts, "
+                                           "epoch_us(loaded_at) AS loaded_at) FROM trips").fetchall()}
+    df = jobs.trips_repair(spark, base, str(tmp_path / "store"))
+    assert df.columns == columns
+    got = df.withColumns({c: F.unix_micros(c) for c in ("pickup_ts", "dropoff_ts", "loaded_at")}).collect()
+    assert {r[0]: repr(tuple(r)) for r in got} == {i: r for i, r in want.items() if i not in bad} and len(got) + len(bad) == len(want)
+    names = "trip_id bigint, broken_rules array<struct<check_id: bigint, check_name: string>>"
+    aside = open_release(spark, str(tmp_path / "store")).read("trips_quarantine", StructType.fromDDL(names)).collect()
+    assert {r.trip_id: {b.check_id for b in r.broken_rules} for r in aside} == {
+        t: {i for i, ids in broken.items() if t in ids} for t in bad}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_suggested_tests(spark, request, which):
+    con = _con(request.getfixturevalue(which))
+    one = lambda q: con.sql(q).fetchall()[0][0]
+    types = {(t, c): k for t in ("trips", "daily_trips", "zones") for c, k in [r[:2] for r in con.sql(f"DESCRIBE {t}").fetchall()]}
+    specs = {(s["table_name"], s["column_name"], s["metric"], *((s["ref_table"], s["ref_column"]) if s["metric"] == "relationships" else (None, None)))
+             for s in con.sql("SELECT * FROM check_specs").to_arrow_table().to_pylist()}
+    rows = {t: one(f"SELECT count(*) FROM {t}") for t in ("trips", "daily_trips", "zones")}
+    broken = {(t, c): (one(f"SELECT count(*) - count({c}) FROM {t}"),
+                       one(f"SELECT coalesce(sum(n), 0)::BIGINT FROM (SELECT count(*) n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}) WHERE n > 1"))
+              for t, c in types}
+    want = []
+    for (t, c), (nulls, repeated) in broken.items():
+        if nulls == rows[t]:
+            continue
+        tried = [("not_null", None, None, None, nulls), ("unique", None, None, None, repeated)]
+        if types[t, c] == "VARCHAR":
+            common = [r[0] for r in con.sql(f"SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY 1 HAVING count(*) * 1000 >= {rows[t]}").fetchall()]
+            if 1 <= len(common) <= 20:
+                listed = ", ".join("'" + v.replace("'", "''") + "'" for v in common)
+                tried.append(("accepted_values", sorted(common), None, None, one(f"SELECT count(*) FROM {t} WHERE {c} NOT IN ({listed})")))
+        for (p, k), kind in types.items():
+            if p != t and kind == types[t, c] and broken[p, k] == (0, 0):
+                tried.append(("relationships", None, p, k, one(f"SELECT count(*) FROM {t} WHERE {c} NOT IN (SELECT {k} FROM {p})")))
+        want += [(t, c, m, a, p, k, n, (t, c, m, p, k) in specs) for m, a, p, k, n in tried if n * 10 <= rows[t]]
+    got = [tuple(r) for r in jobs.test_suggestions(spark, request.getfixturevalue(which)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr) and {g[2] for g in got} >= {"not_null", "unique", "relationships"}
+
+
 def test_rules_on_single_values(spark):
     nan = float("nan")
     rows = [(1, 5.0, "a"), (2, nan, "A"), (3, None, None), (4, 5.0, "b"), (5, -1.0, "a ")]
