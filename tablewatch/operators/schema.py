@@ -11,6 +11,10 @@ the three name keys, exactly and case-sensitively. The first match wins:
 Positions are kept but never compared. Columns of the previous snapshot
 missing today give ``COLUMN_REMOVED`` rows carrying their old type,
 nullability and position. ``BASELINE`` labels a first run.
+
+Catalog exports repeat the same names day after day, so their files are many
+times smaller than their rows. Joins of snapshots are therefore merge joins:
+by file size, Spark would send whole snapshots through the driver.
 """
 
 from __future__ import annotations
@@ -83,7 +87,7 @@ def catalog_snapshots(catalog: DataFrame, since=None, until=None, as_of=None) ->
         cat = cat.where(F.col("snapshot_date") <= date_lit(until))
     day_keys = ["table_schema", "table_name", "snapshot_date"]
     last = cat.groupBy(*day_keys).agg(F.max("snapshot_at").alias("snapshot_at"))
-    latest = cat.join(last, day_keys + ["snapshot_at"], "left_semi")
+    latest = cat.join(last.hint("merge"), day_keys + ["snapshot_at"], "left_semi")
     return latest.select(*SNAPSHOT_COLUMNS).dropDuplicates()
 
 
@@ -147,7 +151,7 @@ def previous_snapshot(history: DataFrame, day) -> DataFrame:
 def schema_diff(today: DataFrame, prev: DataFrame) -> DataFrame:
     """Label today's columns against a previous snapshot (three-key join)."""
     joined = today.alias("t").join(
-        prev.select(*KEYS, *ATTRS).alias("p"),
+        prev.select(*KEYS, *ATTRS).alias("p").hint("merge"),
         [F.col(f"t.{k}") == F.col(f"p.{k}") for k in KEYS],
         "left",
     )
@@ -163,7 +167,7 @@ def schema_removed(today: DataFrame, prev: DataFrame, day, snapshot_at) -> DataF
     A table absent today loses all of its columns. ``snapshot_at`` may be
     an instant or ``None`` (stored as NULL).
     """
-    gone = prev.select(*KEYS, *ATTRS).join(today.select(*KEYS), KEYS, "left_anti")
+    gone = prev.select(*KEYS, *ATTRS).join(today.select(*KEYS).hint("merge"), KEYS, "left_anti")
     at = ts_lit(snapshot_at) if snapshot_at is not None else F.lit(None).cast("timestamp")
     return gone.select(
         *KEYS, *ATTRS,
@@ -193,6 +197,27 @@ def first_snapshot_date(snapshots: DataFrame) -> dt.date | None:
     return snapshots.agg(utc_date(F.min("snapshot_at"))).first()[0]
 
 
+def _labelled_history(snaps: DataFrame, prev: DataFrame, first_day: dt.date | None) -> DataFrame:
+    """Every row of ``snaps`` with its change label, and a removal row for
+    each column of ``prev`` that ``snaps`` lacks on the same date.
+
+    ``prev`` holds for each date the columns to compare with. One full join
+    gives both kinds of rows.
+    """
+    t = snaps.withColumn("_listed", F.lit(True)).alias("t")
+    p = prev.alias("p").hint("merge")
+    keys = [F.col(f"t.{k}") == F.col(f"p.{k}") for k in KEYS + ["snapshot_date"]]
+    listed = F.col("t._listed").isNotNull()
+    return t.join(p, keys, "full").select(
+        *[F.when(listed, F.col(f"t.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in KEYS + ATTRS + ["snapshot_date"]],
+        F.col("t.snapshot_at").alias("snapshot_at"),
+        F.when(~listed, F.lit(COLUMN_REMOVED))
+        .when(F.col("t.snapshot_date") == F.lit(first_day), F.lit(BASELINE))
+        .otherwise(change_label())
+        .alias("schema_change"),
+    ).select(*HISTORY_COLUMNS)
+
+
 def schema_backfill(snapshots: DataFrame, last_day, first_day: dt.date | None) -> DataFrame:
     """The whole schema history, each day against the day before.
 
@@ -203,30 +228,13 @@ def schema_backfill(snapshots: DataFrame, last_day, first_day: dt.date | None) -
     column look added the next day. Removals are emitted for every date
     after the first up to ``last_day``, with a NULL ``snapshot_at``.
     """
-    snaps = snapshots.withColumn("first_date", F.lit(first_day))
-    prev = snaps.select(
+    prev = snapshots.select(
         *KEYS, *ATTRS,
         F.date_add("snapshot_date", 1).alias("snapshot_date"),
     )
-    t = snaps.alias("t")
-    p = prev.alias("p")
-    keys = [F.col(f"t.{k}") == F.col(f"p.{k}") for k in KEYS + ["snapshot_date"]]
-    labelled = t.join(p, keys, "left").select(
-        *[F.col(f"t.{c}") for c in SNAPSHOT_COLUMNS],
-        F.when(F.col("t.snapshot_date") == F.col("t.first_date"), F.lit(BASELINE))
-        .otherwise(change_label())
-        .alias("schema_change"),
-    )
-    removed = (
-        prev.join(snaps.select(*KEYS, "snapshot_date"), KEYS + ["snapshot_date"], "left_anti")
-        .where(F.col("snapshot_date") <= date_lit(last_day))
-        .select(
-            *KEYS, *ATTRS, "snapshot_date",
-            F.lit(None).cast("timestamp").alias("snapshot_at"),
-            F.lit(COLUMN_REMOVED).alias("schema_change"),
-        )
+    return _labelled_history(snapshots, prev, first_day).where(
+        (F.col("schema_change") != F.lit(COLUMN_REMOVED)) | (F.col("snapshot_date") <= date_lit(last_day))
     )
-    return labelled.unionByName(removed)
 
 
 def schema_diff_vs_latest(snapshots: DataFrame, first_day: dt.date | None) -> DataFrame:
@@ -242,38 +250,11 @@ def schema_diff_vs_latest(snapshots: DataFrame, first_day: dt.date | None) -> Da
     """
     table_days = snapshots.select("table_schema", "table_name", "snapshot_date").distinct()
     w = Window.partitionBy("table_schema", "table_name").orderBy("snapshot_date")
-    pairs = table_days.withColumns(
-        {
-            "prev_date": F.lag("snapshot_date").over(w),
-            "first_date": F.lit(first_day),
-        }
-    )
-    snaps = snapshots.join(pairs, ["table_schema", "table_name", "snapshot_date"])
-    prev = snapshots.join(
-        pairs.select(
-            "table_schema", "table_name",
-            F.col("prev_date").alias("snapshot_date"),
-            F.col("snapshot_date").alias("next_date"),
-        ),
-        ["table_schema", "table_name", "snapshot_date"],
-    ).select(*KEYS, *ATTRS, F.col("next_date").alias("snapshot_date"))
-    t = snaps.alias("t")
-    p = prev.alias("p")
-    keys = [F.col(f"t.{k}") == F.col(f"p.{k}") for k in KEYS + ["snapshot_date"]]
-    labelled = t.join(p, keys, "left").select(
-        *[F.col(f"t.{c}") for c in SNAPSHOT_COLUMNS],
-        F.when(F.col("t.snapshot_date") == F.col("t.first_date"), F.lit(BASELINE))
-        .otherwise(change_label())
-        .alias("schema_change"),
-    )
-    removed = prev.join(
-        snapshots.select(*KEYS, "snapshot_date"), KEYS + ["snapshot_date"], "left_anti"
-    ).select(
-        *KEYS, *ATTRS, "snapshot_date",
-        F.lit(None).cast("timestamp").alias("snapshot_at"),
-        F.lit(COLUMN_REMOVED).alias("schema_change"),
+    following = table_days.withColumn("next_date", F.lead("snapshot_date").over(w)).where("next_date is not null")
+    prev = snapshots.join(following.hint("merge"), ["table_schema", "table_name", "snapshot_date"]).select(
+        *KEYS, *ATTRS, F.col("next_date").alias("snapshot_date")
     )
-    return labelled.unionByName(removed)
+    return _labelled_history(snapshots, prev, first_day)
 
 
 def report_schema_changes(history: DataFrame) -> DataFrame:
