@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewatch.operators.checks import NUMERIC
+from tablewatch.sources.store import settled
 
 MISSING, REPEATED = ("missing_count", "not_null"), ("unique", "duplicate_count")
 
@@ -42,10 +43,10 @@ def _looked_up(rows: DataFrame, column: str, values: DataFrame, mark: str) -> Da
     return rows.join(side, rows[f"`{column}`"] == side["_value"], "left").drop("_value")
 
 
-def failing_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str, keep: Sequence[str],
-                 rows: DataFrame | None = None) -> DataFrame:
-    """``check_id``, ``check_name`` and the columns ``keep`` of each row of
-    ``table`` that breaks a rule of ``specs``, once for each such rule.
+def judged_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str, keep: Sequence[str],
+                rows: DataFrame | None = None, settle: bool = False) -> DataFrame:
+    """The columns ``keep`` of every row of ``table`` and ``broken_rules``, the
+    ``check_id`` and ``check_name`` of each rule of ``specs`` that it breaks.
 
     A row breaks ``missing_count`` and ``not_null`` by a null; ``min`` and
     ``max`` by a value beyond the bound (NaN is above every number);
@@ -54,7 +55,8 @@ def failing_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str,
     that no parent has. Nulls break only the first kind. Other metrics have
     no single rows to blame, and rules that name something missing are left out.
     ``rows``, if given, are judged in place of the whole table; parents are
-    still looked up in ``tables``.
+    still looked up in ``tables``. With ``settle``, repeated values are stored
+    first: where they turn out few, wide rows are judged without a shuffle.
     """
     df = tables[table] if rows is None else rows
     types = dict(df.dtypes)
@@ -69,6 +71,7 @@ def failing_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str,
         if rule.metric in REPEATED:
             own = F.col(f"`{rule.column_name}`")
             values = df.groupBy(own).count().where((F.col("count") > 1) & own.isNotNull()).drop("count")
+            values = settled(values) if settle and (column,) not in marks else values
             key = (column,)
         elif parent is not None and rule.ref_column in parent.columns:
             values = parent.select(F.col(f"`{rule.ref_column}`")).distinct()
@@ -86,4 +89,12 @@ def failing_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str,
                 F.lit(rule.check_id).cast("long").alias("check_id"), F.lit(rule.check_name).alias("check_name"))))
     broken_rules = F.array_compact(F.array(*found)) if found else F.expr(
         "cast(array() as array<struct<check_id: bigint, check_name: string>>)")
-    return rows.select(F.explode(broken_rules).alias("rule"), *keep).select("rule.*", *keep)
+    return rows.select(*keep, broken_rules.alias("broken_rules"))
+
+
+def failing_rows(specs: DataFrame, tables: Mapping[str, DataFrame], table: str, keep: Sequence[str]) -> DataFrame:
+    """``check_id``, ``check_name`` and the columns ``keep`` of each row of
+    ``table`` that breaks a rule of ``specs``, once for each such rule (see
+    :func:`judged_rows`)."""
+    judged = judged_rows(specs, tables, table, keep)
+    return judged.select(F.explode("broken_rules").alias("rule"), *keep).select("rule.*", *keep)

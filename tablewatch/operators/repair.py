@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.operators.failing_rows import failing_rows
+from tablewatch.operators.failing_rows import judged_rows
 from tablewatch.operators.reconciliation import latest_versions
 
 
@@ -18,12 +18,13 @@ def latest_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     return latest_versions(df, key, [*order, *rest]).select(*df.columns)
 
 
-def quarantined(rows: DataFrame, specs: DataFrame, tables: Mapping[str, DataFrame], table: str, key: str) -> DataFrame:
-    """The ``rows`` of ``table`` that break a rule, with ``broken_rules``.
+def sorted_out(rows: DataFrame, specs: DataFrame, tables: Mapping[str, DataFrame], table: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` of ``table`` that break no rule, and the others with
+    their ``broken_rules``.
 
-    ``key`` tells the rows apart. Whether a value is repeated is judged among
-    ``rows``; parents are looked up in ``tables``.
+    Whether a value is repeated is judged among ``rows``; parents are looked up
+    in ``tables``.
     """
-    rules = failing_rows(specs, tables, table, [key], rows).groupBy(key).agg(
-        F.sort_array(F.collect_set(F.struct("check_id", "check_name"))).alias("broken_rules"))
-    return rows.join(rules, key).select(*rows.columns, "broken_rules")
+    judged = judged_rows(specs, tables, table, rows.columns, rows, settle=True).withColumn(
+        "broken_rules", F.sort_array(F.array_distinct("broken_rules")))
+    return judged.where(F.size("broken_rules") == 0).select(*rows.columns), judged.where(F.size("broken_rules") > 0)

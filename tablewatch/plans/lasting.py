@@ -31,7 +31,7 @@ from tablewatch.operators import volume as vo
 from tablewatch.plans.daily import DRIFT_SCHEMA
 from tablewatch.sources import artifacts as ar
 from tablewatch.sources.releases import Release, Update, open_release, publish
-from tablewatch.sources.store import new_store
+from tablewatch.sources.store import settled
 
 BOARD_SCHEMA = StructType().add("board_date", "date").add("check", "string").add("status", "string").add("detail", "string")
 RUNS_SCHEMA = StructType().add("run_date", "date").add("run_at", "timestamp").add("artifact_id", "long")
@@ -50,13 +50,6 @@ def arrived(tables: Mapping[str, DataFrame], before, arrival: Mapping[str, str]
     return {n: df.where(F.col(arrival[n]) < ts_lit(before)) if n in arrival else df for n, df in tables.items()}
 
 
-def _settled(df: DataFrame) -> DataFrame:
-    """``df`` as a table of its own, for results that several steps read."""
-    path = new_store(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def results_update(now: Release, artifacts: DataFrame, project: str) -> dict[str, Update]:
     """Updates of ``dq_run_results`` and ``loaded_runs`` by newly received
     documents. One replaces a run date's results only if it is from a later
@@ -68,7 +61,7 @@ def results_update(now: Release, artifacts: DataFrame, project: str) -> dict[str
         have = old.select("run_date", F.struct("run_at", -F.col("artifact_id")).alias("have"))
         newer = F.col("have").isNull() | (F.struct("run_at", -F.col("artifact_id")) > F.col("have"))
         latest = latest.join(have, "run_date", "left").where(newer).drop("have")
-    latest = _settled(latest)  # parsed once, for both tables and the list of days
+    latest = settled(latest)  # parsed once, for both tables and the list of days
     days = [r[0] for r in latest.select("run_date").distinct().collect()]
     return {
         "dq_run_results": Update(rs.results_log(latest, project), "run_date", days),
@@ -114,11 +107,11 @@ def run_day(spark: SparkSession, tables: Mapping[str, DataFrame], freshness_colu
             documents = documents.where(F.col("received_at") >= F.timestamp_micros(F.lit(now.seen_micros)))
         counts = vo.observed_daily_counts(seen["table_counts"], as_of, since=day, until=day).select(
             "table_name", "checked_date", ts_lit(as_of).alias("checked_at"), "row_count")
-        drift = _settled(vo.drift_baseline(
+        drift = settled(vo.drift_baseline(
             counts, now.read("dq_rowcount_drift", DRIFT_SCHEMA, week, eve), thresholds.days, thresholds.drift))
         columns = sc.catalog_snapshots(seen["column_catalog"], since=day, until=day)
-        changes = _settled(sc.schema_daily(columns, now.read("schema_snapshots", sc.HISTORY_SCHEMA, eve, eve), last))
-        fresh = _settled(fr.freshness_report([(n, seen[n], c) for n, c in freshness_columns], as_of, thresholds.max_hours))
+        changes = settled(sc.schema_daily(columns, now.read("schema_snapshots", sc.HISTORY_SCHEMA, eve, eve), last))
+        fresh = settled(fr.freshness_report([(n, seen[n], c) for n, c in freshness_columns], as_of, thresholds.max_hours))
         updates = results_update(now, documents, project)
         log = updates["dq_run_results"]
         tests = log.rows if day in log.only else now.read("dq_run_results", rs.LOG_SCHEMA, day, day)
