@@ -1,7 +1,7 @@
 """Data tests that would hold, or nearly hold, on the tables as they are.
 
-Every test is judged from one table of value counts, so each monitored table is
-read once, whatever the number of its columns and of possible parents.
+Every test is judged from one table of value counts, so each monitored column is
+read once, whatever the number of possible parents.
 """
 
 from __future__ import annotations
@@ -30,13 +30,15 @@ def _text(name: str, kind: str) -> Column:
 
 def column_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``n`` rows per value of every column: ``table_name``, ``column_name``,
-    ``type`` and the ``value`` as text."""
-    def counted(table: str, df: DataFrame) -> DataFrame:
-        entries = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(t).alias("type"),
-                            _text(c, t).alias("value")) for c, t in df.dtypes]
-        return df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    ``type`` and the ``value`` as text.
 
-    return reduce(DataFrame.unionByName, [counted(t, df) for t, df in tables.items()]).groupBy(*OWN, "value").agg(F.count("*").alias("n"))
+    Columns are counted apart, so a task holds the values of one column only.
+    """
+    def counted(table: str, df: DataFrame, column: str, kind: str) -> DataFrame:
+        return df.groupBy(_text(column, kind).alias("value")).agg(F.count("*").alias("n")).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("type"), "value", "n")
+
+    return reduce(DataFrame.unionByName, [counted(t, df, c, kind) for t, df in tables.items() for c, kind in df.dtypes])
 
 
 def suggested_tests(counts: DataFrame, specs: DataFrame, tolerance: int = 10) -> DataFrame:
@@ -56,14 +58,15 @@ def suggested_tests(counts: DataFrame, specs: DataFrame, tolerance: int = 10) ->
         extra = [c.alias(n) for n, c in (nothing | more).items()]
         return df.select("table_name", "column_name", F.lit(metric).alias("metric"), *extra, breaking.alias("breaking_rows"), "rows")
 
-    common = counts.where(known & (F.col("type") == "string")).join(columns.select(*OWN, "rows", "filled"), OWN).where(
+    # a row for each column: sent to every task, so that the values of a column stay spread
+    common = counts.where(known & (F.col("type") == "string")).join(F.broadcast(columns.select(*OWN, "rows", "filled")), OWN).where(
         F.col("n") * COMMON >= F.col("rows")).groupBy(*OWN, "rows", "filled").agg(
         F.sort_array(F.collect_list("value")).alias("_values"), F.sum("n").alias("_held")).where(F.size("_values") <= MOST_ACCEPTED)
     parents = columns.where("filled = rows and repeated = 0").select(
         F.col("table_name").alias("_table"), F.col("column_name").alias("_column"), "type")
     pairs = columns.join(parents, "type").where("table_name <> _table")
     held = counts.select(F.col("table_name").alias("_table"), F.col("column_name").alias("_column"), "type", "value").join(
-        parents, ["_table", "_column", "type"])
+        F.broadcast(parents), ["_table", "_column", "type"])
     matched = counts.where(known).join(held, ["type", "value"]).where("table_name <> _table").groupBy(
         *OWN, "_table", "_column").agg(F.sum("n").alias("_found"))
     related = pairs.join(matched, [*OWN, "_table", "_column"], "left")
