@@ -68,6 +68,7 @@ def plans(spark, monkeypatch):
 @pytest.mark.parametrize("job", [
     jobs.daily_run,
     jobs.daily_run_on_store,
+    jobs.report_schema_changes,
     jobs.schema_snapshot_backfill,
 ], ids=lambda job: job.__name__)
 def test_snapshots_are_shuffled(spark, warehouse, plans, job):
