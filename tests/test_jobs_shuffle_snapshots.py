@@ -69,6 +69,7 @@ def plans(spark, monkeypatch):
     jobs.daily_run,
     jobs.daily_run_on_store,
     jobs.report_schema_changes,
+    jobs.schema_alert_history,
     jobs.schema_snapshot_backfill,
 ], ids=lambda job: job.__name__)
 def test_snapshots_are_shuffled(spark, warehouse, plans, job):
