@@ -72,6 +72,7 @@ def plans(spark, monkeypatch):
     jobs.schema_alert_history,
     jobs.schema_diff_vs_latest,
     jobs.schema_snapshot_monitor,
+    jobs.alert_digest,
     jobs.schema_snapshot_backfill,
 ], ids=lambda job: job.__name__)
 def test_snapshots_are_shuffled(spark, warehouse, plans, job):
