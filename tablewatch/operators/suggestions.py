test_suggestions: add up each column once, compare only linked columns

Symptom: The stored value counts were read seven times to suggest tests, mostly to add up the same totals per column again, and all values were shuffled to look for parents.
Evidence: On 2.9 million trips, seven stages each read all 11.4 million value counts; one of them shuffled 147 MB to match them with 586 values of possible parents.
Fix: The totals of each column are stored once. They tell which columns can be parent or child, so only those are read, and the parents' values are stored so that few of them are sent to the tasks instead of shuffling the children.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1366 -> 914 s, shuffle 2.95 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 3.26 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5291 -> 3178 s, shuffle 17.75 -> 7.97 GB, spill 0.00 -> 0.00 GB, read 55.14 -> 19.62 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1228 -> 849 s, shuffle 2.95 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 3.25 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -6,12 +6,14 @@ read once, whatever the number of possible parents.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.sources.store import settled
+
 #: A column's own names in the table of value counts.
 OWN = ["table_name", "column_name", "type"]
 #: Values that at least one row in this many holds are taken as accepted.
@@ -41,17 +43,27 @@ def column_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [counted(t, df, c, kind) for t, df in tables.items() for c, kind in df.dtypes])
 
 
+def _counts_of(columns: Iterable[tuple[str, str]]) -> Column:
+    """Whether a value count is of one of ``columns``, given by table and name.
+
+    Literals, so that a scan passes over the files of other columns.
+    """
+    return reduce(Column.__or__, [(F.col("table_name") == t) & (F.col("column_name") == c) for t, c in sorted(columns)], F.lit(False))
+
+
 def suggested_tests(counts: DataFrame, specs: DataFrame, tolerance: int = 10) -> DataFrame:
     """Tests that at most one row in ``tolerance`` breaks, with the
     ``breaking_rows`` and whether ``specs`` has the test already.
 
     ``counts`` is a stored table of :func:`column_value_counts`. Parents are
     the columns of other tables that have no null and no repeated value.
+    The totals of each column are stored first: they tell which columns can be
+    parent or child, and only the values of those are compared.
     """
     known = F.col("value").isNotNull()
-    columns = counts.groupBy(*OWN).agg(
+    columns = settled(counts.groupBy(*OWN).agg(
         F.sum("n").alias("rows"), F.sum(F.when(known, F.col("n")).otherwise(0)).alias("filled"),
-        F.sum(F.when(known & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("repeated")).where("filled > 0")
+        F.sum(F.when(known & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("repeated")).where("filled > 0"))
     nothing = {"accepted": F.lit(None).cast("array<string>"), "ref_table": F.lit(None).cast("string"), "ref_column": F.lit(None).cast("string")}
 
     def tests(df: DataFrame, metric: str, breaking: Column, **more: Column) -> DataFrame:
@@ -65,10 +77,12 @@ def suggested_tests(counts: DataFrame, specs: DataFrame, tolerance: int = 10) ->
     parents = columns.where("filled = rows and repeated = 0").select(
         F.col("table_name").alias("_table"), F.col("column_name").alias("_column"), "type")
     pairs = columns.join(parents, "type").where("table_name <> _table")
-    held = counts.select(F.col("table_name").alias("_table"), F.col("column_name").alias("_column"), "type", "value").join(
-        F.broadcast(parents), ["_table", "_column", "type"])
-    matched = counts.where(known).join(held, ["type", "value"]).where("table_name <> _table").groupBy(
-        *OWN, "_table", "_column").agg(F.sum("n").alias("_found"))
+    linked = pairs.select("table_name", "column_name", "_table", "_column").collect()
+    # stored, so that Spark sees when parents have few values and leaves those of the children where they are
+    held = settled(counts.where(_counts_of({(r._table, r._column) for r in linked})).select(
+        F.col("table_name").alias("_table"), F.col("column_name").alias("_column"), "type", "value"))
+    matched = counts.where(known & _counts_of({(r.table_name, r.column_name) for r in linked})).join(
+        held, ["type", "value"]).where("table_name <> _table").groupBy(*OWN, "_table", "_column").agg(F.sum("n").alias("_found"))
     related = pairs.join(matched, [*OWN, "_table", "_column"], "left")
     found = reduce(DataFrame.unionByName, [
         tests(columns, "not_null", F.col("rows") - F.col("filled")),
